@@ -14,10 +14,19 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from crowdlens.operators.dedup import keep_first
+from crowdlens.plans import analysis as A
+from crowdlens.plans import audits as U
+from crowdlens.plans import checks as C
 from crowdlens.plans import marts as M
-from crowdlens.plans.ingest import raw_from_shards
+from crowdlens.plans import refresh as R
+from crowdlens.plans import tiles as TL
+from crowdlens.plans import updates as UP
+from crowdlens.plans.ingest import ingest_shards as _ingest, load_raw_table as _load, raw_from_shards
 from crowdlens.plans.staging import stage_campaigns
-from crowdlens.sources.tables import shared_root
+from crowdlens.schema import SOURCE_COLUMN_NAMES
+from crowdlens.sources.shards import ORDER_COLUMNS, SOURCE_FILE, shard_union
+from crowdlens.sources.tables import publish_view, shared_root
 
 SHARD_FILES = ("campaign_shard_0.parquet", "campaign_shard_1.parquet")
 UPDATES_FILE = "campaign_updates.parquet"
@@ -69,3 +78,231 @@ def mart_monthly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_staff_pick_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return _mart(spark, data_dir, "mart_staff_pick_impact")
+
+
+# Ingestion layer ---------------------------------------------------------------------------
+
+
+def layout(spark: SparkSession, data_dir: str) -> R.Layout:
+    return R.Layout(output_root(spark, data_dir))
+
+
+def tagged_shard_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every shard row with its shard ordinal, file and row position."""
+    return shard_union(spark, shard_paths(data_dir), leading=SOURCE_COLUMN_NAMES)
+
+
+def shard_union_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All rows of all present shards over the union of their columns, tagged with origin."""
+    return tagged_shard_rows(spark, data_dir).drop(SOURCE_FILE)
+
+
+def dedup_keep_first(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First row per id by shard and row position; NULL ids are one id."""
+    return keep_first(tagged_shard_rows(spark, data_dir), ["id"], ORDER_COLUMNS).drop(SOURCE_FILE)
+
+
+def ingest_shards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the lake folder from the shards and return it."""
+    return _ingest(spark, shard_paths(data_dir), layout(spark, data_dir).lake).lake
+
+
+def load_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ingest, then replace the month-partitioned raw table; return the table."""
+    lay = layout(spark, data_dir)
+    _ingest(spark, shard_paths(data_dir), lay.lake)
+    return _load(spark, lay.lake, lay.raw)
+
+
+def refresh_ingestion_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.refresh_ingestion_layer(spark, shard_paths(data_dir), layout(spark, data_dir))
+
+
+def shard_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.shard_schema_drift(spark, shard_paths(data_dir))
+
+
+def duplicate_id_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.duplicate_id_audit(tagged_shard_rows(spark, data_dir))
+
+
+def keep_first_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.keep_first_losses(tagged_shard_rows(spark, data_dir))
+
+
+# Default range of the launch-date read: one calendar year, starting mid-month.
+LAUNCH_RANGE = ("2021-03-15", "2022-03-14")
+
+
+def launch_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw table, then read the campaigns launched in ``LAUNCH_RANGE``."""
+    raw = load_raw_table(spark, data_dir)
+    return U.launch_range_read(raw, *LAUNCH_RANGE)
+
+
+def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table's rows, computed from the shards without writing."""
+    return raw_from_shards(spark, shard_paths(data_dir))
+
+
+def staging_exclusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.staging_exclusion_report(raw_rows(spark, data_dir))
+
+
+def raw_partition_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.raw_partition_profile(raw_rows(spark, data_dir))
+
+
+# Staging, checks and refreshes -------------------------------------------------------------
+
+
+def staging_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    return publish_view(staged(spark, data_dir), R.STAGING_VIEW)
+
+
+def staging_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.staging_checks(staged(spark, data_dir))
+
+
+def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    return C.mart_checks(M.build_marts(staged(spark, data_dir)))
+
+
+def quarantine_invalid_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = output_root(spark, data_dir)
+    return C.quarantine_invalid_campaigns(
+        spark, staged(spark, data_dir), f"{root}/staged_clean", f"{root}/staged_quarantine"
+    )
+
+
+def validated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.validated_refresh(spark, shard_paths(data_dir), layout(spark, data_dir), mode="block")
+
+
+def validated_refresh_report_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.validated_refresh(spark, shard_paths(data_dir), layout(spark, data_dir), mode="report")
+
+
+def refresh_mart_layer(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = load_raw_table(spark, data_dir)
+    return R.refresh_mart_layer(spark, raw, layout(spark, data_dir))
+
+
+# Analyses -----------------------------------------------------------------------------------
+
+
+def success_measures_by_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.success_measures_by_keys(staged(spark, data_dir))
+
+
+def category_country_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.category_country_rollup(staged(spark, data_dir))
+
+
+def category_yearly_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.category_yearly_trends(staged(spark, data_dir))
+
+
+def staff_pick_lift_by_goal_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.staff_pick_lift_by_goal_band(staged(spark, data_dir))
+
+
+def duration_goal_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.duration_goal_grid(staged(spark, data_dir))
+
+
+def duration_band_mean_days(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.duration_band_mean_days(staged(spark, data_dir))
+
+
+def top_category_per_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.top_category_per_country(staged(spark, data_dir))
+
+
+def goal_quantiles_by_band(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.goal_quantiles_by_band(staged(spark, data_dir))
+
+
+def goal_quantiles_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.goal_quantiles_by_category(staged(spark, data_dir))
+
+
+def fx_direction_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.fx_direction_audit(staged(spark, data_dir))
+
+
+def country_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.country_name_conflicts(staged(spark, data_dir))
+
+
+def outcome_amount_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.outcome_amount_conflicts(staged(spark, data_dir))
+
+
+# Dashboard tiles ----------------------------------------------------------------------------
+
+
+def tile_category_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TL.tile_category_leaderboard(staged(spark, data_dir))
+
+
+def tile_country_funding(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TL.tile_country_funding(staged(spark, data_dir))
+
+
+def tile_duration_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TL.tile_duration_by_day(staged(spark, data_dir))
+
+
+def tile_duration_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TL.tile_duration_by_category(staged(spark, data_dir))
+
+
+def tile_duration_by_country(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TL.tile_duration_by_country(staged(spark, data_dir))
+
+
+def tile_goal_band_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TL.tile_goal_band_success(staged(spark, data_dir))
+
+
+def tile_monthly_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TL.tile_monthly_series(staged(spark, data_dir))
+
+
+def tile_month_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    return TL.tile_month_of_year(staged(spark, data_dir))
+
+
+# The re-scrape feed --------------------------------------------------------------------------
+
+
+def updates(spark: SparkSession, data_dir: str) -> DataFrame:
+    return UP.read_updates(spark, updates_path(data_dir))
+
+
+def update_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw table, merge the feed into it and write the merged table."""
+    raw = load_raw_table(spark, data_dir)
+    merged = UP.update_merge(raw, updates(spark, data_dir))
+    return UP.write_merged_table(spark, merged, layout(spark, data_dir).merged)
+
+
+def state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    lake = raw_rows(spark, data_dir)
+    return UP.state_transitions(lake, updates(spark, data_dir))
+
+
+def late_update_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    return UP.late_update_audit(updates(spark, data_dir))
+
+
+def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    load_raw_table(spark, data_dir)
+    return R.incremental_refresh(spark, updates(spark, data_dir), layout(spark, data_dir), mode="block")
+
+
+def incremental_refresh_report_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    load_raw_table(spark, data_dir)
+    return R.incremental_refresh(spark, updates(spark, data_dir), layout(spark, data_dir), mode="report")
+

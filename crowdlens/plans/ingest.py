@@ -94,12 +94,12 @@ def ingest_shards(spark: SparkSession, shard_paths: Sequence[str], lake_path: st
     return IngestResult(spark.read.parquet(lake_path), audit)
 
 
-def conform_raw(lake: DataFrame) -> DataFrame:
+def conform_raw(lake: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """Conform lake rows to the declared 24-column raw schema and add ``launched_month``.
 
     A floating value going to bigint is rounded half away from zero first.  A
     missing declared column becomes a typed NULL, but a missing ``id`` or
-    ``launched_at`` fails.
+    ``launched_at`` fails.  Columns named in ``keep`` are carried through unchanged.
     """
     present = {f.name: f.dataType for f in lake.schema.fields}
     missing = [c for c in REQUIRED_RAW_COLUMNS if c not in present]
@@ -118,7 +118,7 @@ def conform_raw(lake: DataFrame) -> DataFrame:
         else:
             c = c.cast(dtype)
         out.append(c.alias(name))
-    conformed = lake.select(*out)
+    conformed = lake.select(*out, *keep)
     return conformed.withColumn(PARTITION_COLUMN, month_start(F.col("launched_date")))
 
 
