@@ -27,6 +27,9 @@ from crowdlens.plans.staging import stage_campaigns
 from crowdlens.schema import SOURCE_COLUMN_NAMES
 from crowdlens.sources.shards import ORDER_COLUMNS, SOURCE_FILE, shard_union
 from crowdlens.sources.tables import publish_view, shared_root
+from crowdlens.streaming import final_states as SF
+from crowdlens.streaming import shard_ingest as SI
+from crowdlens.streaming import update_upsert as SU
 
 SHARD_FILES = ("campaign_shard_0.parquet", "campaign_shard_1.parquet")
 UPDATES_FILE = "campaign_updates.parquet"
@@ -306,3 +309,37 @@ def incremental_refresh_report_mode(spark: SparkSession, data_dir: str) -> DataF
     load_raw_table(spark, data_dir)
     return R.incremental_refresh(spark, updates(spark, data_dir), layout(spark, data_dir), mode="report")
 
+
+
+# Streams --------------------------------------------------------------------------------------
+
+SHARD_GLOB = "campaign_shard_*.parquet"
+UPDATES_GLOB = "campaign_updates.parquet"
+
+
+def streaming_shard_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stream the shard files of ``data_dir`` into the streamed lake table until all are in."""
+    root = output_root(spark, data_dir)
+    out = f"{root}/stream_lake"
+    SI.start_shard_ingest(spark, data_dir, out, f"{root}/_checkpoints/stream_lake", glob=SHARD_GLOB).awaitTermination()
+    return SI.ingested_table(spark, out)
+
+
+def streaming_update_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw table, then stream the feed into it until the feed is in."""
+    lay = layout(spark, data_dir)
+    load_raw_table(spark, data_dir)
+    table = f"{lay.root}/stream_upsert"
+    SU.start_update_upsert(
+        spark, data_dir, lay.raw, table, f"{lay.root}/_checkpoints/stream_upsert", glob=UPDATES_GLOB
+    ).awaitTermination()
+    return SU.upserted_table(spark, lay.raw, table)
+
+
+def streaming_daily_final_states(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = output_root(spark, data_dir)
+    changelog = f"{root}/stream_final_states"
+    SF.start_daily_final_states(
+        spark, data_dir, changelog, f"{root}/_checkpoints/stream_final_states", glob=UPDATES_GLOB
+    ).awaitTermination()
+    return SF.daily_final_states(spark, changelog)

@@ -1,0 +1,24 @@
+"""Listing of table version folders through the Hadoop file system of the session."""
+
+from __future__ import annotations
+
+import re
+
+from pyspark.sql import SparkSession
+
+
+def child_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the entries directly under ``path``; empty when it does not exist."""
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(conf)
+    if not fs.exists(p):
+        return []
+    return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def numbered(spark: SparkSession, path: str, prefix: str) -> list[int]:
+    """Numbers ``n`` of the child folders named ``<prefix>=n``, sorted."""
+    pat = re.compile(rf"^{re.escape(prefix)}=(\d+)$")
+    return sorted(int(m.group(1)) for n in child_names(spark, path) if (m := pat.match(n)))
