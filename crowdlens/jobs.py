@@ -19,6 +19,7 @@ from crowdlens.plans import analysis as A
 from crowdlens.plans import audits as U
 from crowdlens.plans import checks as C
 from crowdlens.plans import marts as M
+from crowdlens.plans import model as ML
 from crowdlens.plans import refresh as R
 from crowdlens.plans import tiles as TL
 from crowdlens.plans import updates as UP
@@ -343,3 +344,19 @@ def streaming_daily_final_states(spark: SparkSession, data_dir: str) -> DataFram
         spark, data_dir, changelog, f"{root}/_checkpoints/stream_final_states", glob=UPDATES_GLOB
     ).awaitTermination()
     return SF.daily_final_states(spark, changelog)
+
+
+# Success models -------------------------------------------------------------------------------
+
+
+def success_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+    root = output_root(spark, data_dir)
+    return ML.success_model_fit(staged(spark, data_dir), f"{root}/models/success")
+
+
+def live_campaign_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ML.live_campaign_scoring(staged(spark, data_dir), raw_rows(spark, data_dir))
+
+
+def success_factor_effects(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ML.success_factor_effects(spark, staged(spark, data_dir))
