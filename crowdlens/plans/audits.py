@@ -12,7 +12,10 @@ from crowdlens.functions.numeric import pct
 from crowdlens.schema import DECLARED_TYPES, FINAL_STATES, SOURCE_COLUMN_NAMES
 from crowdlens.sources.shards import ORDER_COLUMNS, read_shards
 
-IS_FINAL = F.col("state").isin(*FINAL_STATES)
+
+
+def is_final():
+    return F.col("state").isin(*FINAL_STATES)
 
 
 def staging_exclusion_report(raw: DataFrame) -> DataFrame:
@@ -20,7 +23,7 @@ def staging_exclusion_report(raw: DataFrame) -> DataFrame:
     reason = (
         F.when(F.col("id").isNull(), F.lit("null_id"))
         .when(F.col("state").isNull(), F.lit("null_state"))
-        .when(~IS_FINAL, F.concat(F.lit("state_"), F.col("state").cast("string")))
+        .when(~is_final(), F.concat(F.lit("state_"), F.col("state").cast("string")))
         .otherwise(F.lit("kept"))
     )
     return raw.groupBy(reason.alias("reason")).agg(F.count(F.lit(1)).cast("bigint").alias("row_count"))
@@ -50,11 +53,11 @@ def keep_first_losses(tagged_rows: DataFrame) -> DataFrame:
     the first row's state and the first finished row's state by scan order.
     """
     rows = tagged_rows.filter(F.col("id").isNotNull())
-    final_order = F.when(IS_FINAL, _order_key())
+    final_order = F.when(is_final(), _order_key())
     per_id = rows.groupBy("id").agg(
         F.min_by("state", _order_key()).alias("kept_state"),
-        F.min_by(F.when(IS_FINAL, F.col("state")), final_order).alias("final_state"),
-        F.count_if(IS_FINAL).cast("bigint").alias("final_copies"),
+        F.min_by(F.when(is_final(), F.col("state")), final_order).alias("final_state"),
+        F.count_if(is_final()).cast("bigint").alias("final_copies"),
     )
     lost = per_id.filter(
         ~F.coalesce(F.col("kept_state").isin(*FINAL_STATES), F.lit(False)) & (F.col("final_copies") > 0)

@@ -18,15 +18,16 @@ def mart_checks(marts: dict[str, DataFrame]) -> DataFrame:
 
 
 # Row-level reasons a staged row fails the staging checks, in report order.
-QUARANTINE_REASONS = [
-    ("null_campaign_id", F.col("campaign_id").isNull()),
-    ("duplicate_id", F.col("campaign_id").isNotNull() & (F.col("_id_copies") > 1)),
-    ("null_is_successful", F.col("is_successful").isNull()),
-    ("null_main_category", F.col("main_category").isNull()),
-    ("null_country_code", F.col("country_code").isNull()),
-    ("duration_below_min", F.coalesce(F.col("campaign_duration_days") < 1, F.lit(False))),
-    ("duration_above_max", F.coalesce(F.col("campaign_duration_days") > 120, F.lit(False))),
-]
+def quarantine_reasons() -> list:
+    return [
+        ("null_campaign_id", F.col("campaign_id").isNull()),
+        ("duplicate_id", F.col("campaign_id").isNotNull() & (F.col("_id_copies") > 1)),
+        ("null_is_successful", F.col("is_successful").isNull()),
+        ("null_main_category", F.col("main_category").isNull()),
+        ("null_country_code", F.col("country_code").isNull()),
+        ("duration_below_min", F.coalesce(F.col("campaign_duration_days") < 1, F.lit(False))),
+        ("duration_above_max", F.coalesce(F.col("campaign_duration_days") > 120, F.lit(False))),
+    ]
 
 
 def with_failure_reasons(staged: DataFrame) -> DataFrame:
@@ -34,7 +35,7 @@ def with_failure_reasons(staged: DataFrame) -> DataFrame:
     copies = F.count(F.lit(1)).over(Window.partitionBy("campaign_id"))
     flagged = staged.withColumn("_id_copies", copies)
     reasons = F.filter(
-        F.array(*[F.when(pred, F.lit(name)) for name, pred in QUARANTINE_REASONS]), lambda r: r.isNotNull()
+        F.array(*[F.when(pred, F.lit(name)) for name, pred in quarantine_reasons()]), lambda r: r.isNotNull()
     )
     return flagged.withColumn("reasons", reasons).drop("_id_copies")
 

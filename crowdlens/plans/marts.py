@@ -172,23 +172,22 @@ MART_BUILDERS: dict[str, Callable[[DataFrame], DataFrame]] = {
     "mart_staff_pick_impact": mart_staff_pick_impact,
 }
 
-# Row order of each published mart, re-applied when a mart is read back.
-MART_ORDER: dict[str, list] = {
-    "mart_campaign_summary": [],
-    "mart_success_by_category": [
-        F.col("total_campaigns").desc(), F.col("main_category").asc_nulls_last(), F.col("sub_category").asc_nulls_last()
-    ],
-    "mart_duration_analysis": ["duration_bucket"],
-    "mart_goal_size_analysis": ["goal_bucket"],
-    "mart_monthly_trends": ["launch_year", "launch_month"],
-    "mart_staff_pick_impact": [
-        F.col("success_rate_lift_pct").desc_nulls_last(), F.col("main_category").asc_nulls_last()
-    ],
-}
+def mart_order(name: str) -> list:
+    """Row order of each published mart, re-applied when a mart is read back."""
+    if name == "mart_success_by_category":
+        return [F.col("total_campaigns").desc(), F.col("main_category").asc_nulls_last(),
+                F.col("sub_category").asc_nulls_last()]
+    if name == "mart_staff_pick_impact":
+        return [F.col("success_rate_lift_pct").desc_nulls_last(), F.col("main_category").asc_nulls_last()]
+    return {
+        "mart_duration_analysis": ["duration_bucket"],
+        "mart_goal_size_analysis": ["goal_bucket"],
+        "mart_monthly_trends": ["launch_year", "launch_month"],
+    }.get(name, [])
 
 
 def ordered(name: str, df: DataFrame) -> DataFrame:
-    order = MART_ORDER[name]
+    order = mart_order(name)
     return df.orderBy(*order) if order else df
 
 
