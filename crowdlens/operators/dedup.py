@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crowdlens.functions.reuse import per_context
+
 
 def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """One row per key: the row with the smallest ``order`` tuple, all columns unchanged.
@@ -17,5 +19,11 @@ def keep_first(df: DataFrame, keys: Sequence[str], order: Sequence[str]) -> Data
     ids, say) costs one row per input partition rather than all of its rows.
     The survivor is fixed by ``order``, never by partitioning.
     """
+    rank, first = _rank_columns(tuple(keys), tuple(order))
+    return df.withColumn("_keep_rank", rank).filter(first).drop("_keep_rank")
+
+
+@per_context
+def _rank_columns(keys: tuple, order: tuple):
     w = Window.partitionBy(*keys).orderBy(*[F.col(c).asc() for c in order])
-    return df.withColumn("_keep_rank", F.row_number().over(w)).filter(F.col("_keep_rank") == 1).drop("_keep_rank")
+    return F.row_number().over(w), F.col("_keep_rank") == 1

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.functions.numeric import grid_units, pct, rounded_quotient
+from crowdlens.functions.reuse import per_context
 
 _DEC = "decimal(38,0)"
 
@@ -155,8 +156,26 @@ def partial_columns(measures: Sequence[Measure]) -> dict[str, Callable[[], Colum
     return out
 
 
+def _key(measures: Sequence[str | Measure]):
+    """A hashable key for a measure list when every item is named, else None."""
+    return tuple(measures) if all(isinstance(m, str) for m in measures) else None
+
+
+@per_context
+def _partial_exprs(names: tuple) -> list:
+    return [f().alias(k) for k, f in partial_columns(resolve(names)).items()]
+
+
+@per_context
+def _final_exprs(names: tuple) -> list:
+    return [m.final(F.col).alias(m.name) for m in resolve(names)]
+
+
 def partial_aggregate(df: DataFrame, keys: Sequence[str | Column], measures: Sequence[str | Measure]) -> DataFrame:
     """Group rows by ``keys`` into partial aggregates of ``measures``."""
+    key = _key(measures)
+    if key is not None:
+        return df.groupBy(*keys).agg(*_partial_exprs(key))
     parts = partial_columns(resolve(measures))
     return df.groupBy(*keys).agg(*[f().alias(k) for k, f in parts.items()])
 
@@ -169,6 +188,9 @@ def merge_partials(partials: DataFrame, keys: Sequence[str | Column], measures:
 
 def finalize(partials: DataFrame, keys: Sequence[str], measures: Sequence[str | Measure]) -> DataFrame:
     """Final measure columns after the keys."""
+    key = _key(measures)
+    if key is not None:
+        return partials.select(*keys, *_final_exprs(key))
     ms = resolve(measures)
     return partials.select(*keys, *[m.final(F.col).alias(m.name) for m in ms])
 

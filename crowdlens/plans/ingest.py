@@ -14,9 +14,9 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from crowdlens.functions.numeric import nan_to_null
+from crowdlens.functions.reuse import per_context, schema_key
 from crowdlens.functions.timeparts import month_start, utc_date
 from crowdlens.operators.dedup import keep_first
 from crowdlens.schema import (
@@ -36,25 +36,34 @@ def select_wanted(df: DataFrame, wanted: Sequence[str] = SOURCE_COLUMN_NAMES, ke
     return df.select(*[c for c in wanted if c in present], *[c for c in keep if c in present])
 
 
-def clean_values(df: DataFrame) -> DataFrame:
-    """NaN becomes NULL in floating columns and int columns widen to bigint; nothing else changes."""
+@per_context
+def _clean_columns(schema: tuple) -> list:
     out = []
-    for f in df.schema.fields:
-        if isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-            out.append(nan_to_null(F.col(f.name)).alias(f.name))
-        elif isinstance(f.dataType, (T.ByteType, T.ShortType, T.IntegerType)):
-            out.append(F.col(f.name).cast("bigint").alias(f.name))
+    for name, t in schema:
+        if t in ("double", "float"):
+            out.append(nan_to_null(F.col(name)).alias(name))
+        elif t in ("tinyint", "smallint", "int"):
+            out.append(F.col(name).cast("bigint").alias(name))
         else:
-            out.append(F.col(f.name))
-    return df.select(*out)
+            out.append(name)
+    return out
+
+
+def clean_values(df: DataFrame) -> DataFrame:
+    """NaN becomes NULL in floating columns and int columns widen to bigint; nothing else changes."""
+    return df.select(*_clean_columns(schema_key(df.schema.fields)))
 
 
 def with_launched_date(df: DataFrame) -> DataFrame:
     """Add the UTC calendar date of ``launched_at``; NULL when unconvertible or out of range."""
     if "launched_at" not in df.columns:
         return df
-    seconds = F.col("launched_at").try_cast("bigint")
-    return df.withColumn("launched_date", utc_date(seconds))
+    return df.withColumn("launched_date", _launched_date())
+
+
+@per_context
+def _launched_date():
+    return utc_date(F.col("launched_at").try_cast("bigint"))
 
 
 def ingest_frame(tagged_rows: DataFrame) -> DataFrame:
@@ -101,25 +110,31 @@ def conform_raw(lake: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     missing declared column becomes a typed NULL, but a missing ``id`` or
     ``launched_at`` fails.  Columns named in ``keep`` are carried through unchanged.
     """
-    present = {f.name: f.dataType for f in lake.schema.fields}
+    present = {f.name for f in lake.schema.fields}
     missing = [c for c in REQUIRED_RAW_COLUMNS if c not in present]
     if missing:
         raise ValueError(f"the lake file lacks required columns {missing}")
+    return lake.select(*_conform_columns(schema_key(lake.schema.fields)), *keep)
+
+
+@per_context
+def _conform_columns(schema: tuple) -> list:
+    present = dict(schema)
     out = []
     for name, dtype in RAW_COLUMNS:
+        want = dtype.simpleString()
         if name not in present:
             out.append(F.lit(None).cast(dtype).alias(name))
-            continue
-        c = F.col(name)
-        if isinstance(dtype, T.LongType) and isinstance(present[name], (T.DoubleType, T.FloatType)):
-            c = F.round(c, 0).try_cast("bigint")
-        elif name == "launched_date" and not isinstance(present[name], T.DateType):
-            c = c.try_cast("date")
+        elif present[name] == want:
+            out.append(name)
+        elif want == "bigint" and present[name] in ("double", "float"):
+            out.append(F.round(F.col(name), 0).try_cast("bigint").alias(name))
+        elif name == "launched_date":
+            out.append(F.col(name).try_cast("date").alias(name))
         else:
-            c = c.cast(dtype)
-        out.append(c.alias(name))
-    conformed = lake.select(*out, *keep)
-    return conformed.withColumn(PARTITION_COLUMN, month_start(F.col("launched_date")))
+            out.append(F.col(name).cast(dtype).alias(name))
+    out.append(month_start(F.col("launched_date")).alias(PARTITION_COLUMN))
+    return out
 
 
 def load_raw_table(spark: SparkSession, lake_path: str, raw_path: str) -> DataFrame:

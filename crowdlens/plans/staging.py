@@ -10,16 +10,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.functions.numeric import rnd
+from crowdlens.functions.reuse import per_context
 from crowdlens.functions.text import category_slug, country_code, main_category, sub_category
 from crowdlens.functions.timeparts import utc_date, utc_timestamp
 from crowdlens.schema import FINAL_STATES
 
 
+@per_context
+def _finished_predicate():
+    return F.col("id").isNotNull() & F.col("state").isin(*FINAL_STATES)
+
+
 def finished(raw: DataFrame) -> DataFrame:
     """Rows with a non-NULL id and state 0 or 1; a NULL state is dropped."""
-    return raw.filter(F.col("id").isNotNull() & F.col("state").isin(*FINAL_STATES))
+    return raw.filter(_finished_predicate())
 
 
+@per_context
 def staged_columns(divide_goal_by_rate: bool = True) -> list:
     """The 34 staging expressions over raw columns.
 

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from crowdlens.functions.reuse import per_context, schema_key
 from crowdlens.schema import ROW_POSITION, SHARD_ORDINAL
 
 SOURCE_FILE = "source_file"
@@ -56,14 +57,19 @@ def read_shards(spark: SparkSession, paths: Sequence[str]) -> list[Shard]:
     return shards
 
 
-def tagged(shard: Shard) -> DataFrame:
-    """The shard's rows with ``shard_ordinal``, ``source_file`` and ``row_position``."""
-    return shard.frame.select(
+@per_context
+def _tags(ordinal: int) -> list:
+    return [
         "*",
-        F.lit(shard.ordinal).cast("int").alias(SHARD_ORDINAL),
+        F.lit(ordinal).cast("int").alias(SHARD_ORDINAL),
         F.col("_metadata.file_path").alias(SOURCE_FILE),
         F.col("_metadata.row_index").alias(ROW_POSITION),
-    )
+    ]
+
+
+def tagged(shard: Shard) -> DataFrame:
+    """The shard's rows with ``shard_ordinal``, ``source_file`` and ``row_position``."""
+    return shard.frame.select(*_tags(shard.ordinal))
 
 
 _INTEGRAL = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
@@ -101,20 +107,24 @@ def union_schema(frames: Sequence[DataFrame], leading: Sequence[str] = ()) -> li
     return [(n, types[n]) for n in order]
 
 
+@per_context
+def _aligned(frame_schema: tuple, target: tuple) -> list:
+    present = dict(frame_schema)
+    out = []
+    for n, t in target:
+        if n not in present:
+            out.append(F.lit(None).cast(t).alias(n))
+        elif present[n] != t:
+            out.append(F.col(n).cast(t).alias(n))
+        else:
+            out.append(n)
+    return out
+
+
 def union_by_name(frames: Sequence[DataFrame], leading: Sequence[str] = ()) -> DataFrame:
     """Union all rows by column name; a column a frame lacks is a typed NULL there."""
-    columns = union_schema(frames, leading)
-    aligned = []
-    for frame in frames:
-        present = set(frame.columns)
-        aligned.append(
-            frame.select(
-                *[
-                    (F.col(n).cast(t) if n in present else F.lit(None).cast(t)).alias(n)
-                    for n, t in columns
-                ]
-            )
-        )
+    target = tuple((n, t.simpleString()) for n, t in union_schema(frames, leading))
+    aligned = [frame.select(*_aligned(schema_key(frame.schema.fields), target)) for frame in frames]
     out = aligned[0]
     for frame in aligned[1:]:
         out = out.unionByName(frame)
