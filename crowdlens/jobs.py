@@ -355,8 +355,10 @@ def success_model_fit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def live_campaign_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ML.live_campaign_scoring(staged(spark, data_dir), raw_rows(spark, data_dir))
+    root = output_root(spark, data_dir)
+    return ML.live_campaign_scoring(staged(spark, data_dir), raw_rows(spark, data_dir), f"{root}/models/live")
 
 
 def success_factor_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ML.success_factor_effects(spark, staged(spark, data_dir))
+    root = output_root(spark, data_dir)
+    return ML.success_factor_effects(spark, staged(spark, data_dir), f"{root}/models/effects")

@@ -76,8 +76,15 @@ def success_pipeline(reg_param: float = 0.01) -> Pipeline:
     return Pipeline(stages=[*idx, ohe, assembler, lr])
 
 
-def fit_success_model(staged_train: DataFrame, reg_param: float = 0.01) -> PipelineModel:
-    return success_pipeline(reg_param).fit(launch_features(staged_train))
+def fit_success_model(staged_train: DataFrame, model_path: str, reg_param: float = 0.01) -> PipelineModel:
+    """Fit the pipeline, save it to ``model_path`` and return the saved model.
+
+    Scoring uses the model as reloaded: it carries no training summary, which
+    would tie the model to the session that trained it.
+    """
+    fitted = success_pipeline(reg_param).fit(launch_features(staged_train))
+    fitted.write().overwrite().save(model_path)
+    return PipelineModel.load(model_path)
 
 
 def score(model: PipelineModel, rows: DataFrame, id_col: str) -> DataFrame:
@@ -92,16 +99,14 @@ def is_held_out(id_col: str = "campaign_id", folds: int = 5):
     return F.pmod(F.col(id_col), F.lit(folds)) == 0
 
 
-def success_model_fit(staged: DataFrame, model_path: str | None = None) -> DataFrame:
+def success_model_fit(staged: DataFrame, model_path: str) -> DataFrame:
     """Train on campaigns whose id is not divisible by 5, score those whose id is.
 
-    The fitted pipeline is saved to ``model_path`` when given.
+    The fitted pipeline is saved to ``model_path``.
     """
     train = staged.filter(~is_held_out())
     test = staged.filter(is_held_out())
-    model = fit_success_model(train)
-    if model_path:
-        model.write().overwrite().save(model_path)
+    model = fit_success_model(train, model_path)
     return score(model, test, "campaign_id").select("campaign_id", "is_successful", "p_success")
 
 
@@ -116,9 +121,9 @@ def live_features(lake: DataFrame) -> DataFrame:
     return live.select(*staged_columns())
 
 
-def live_campaign_scoring(staged: DataFrame, lake: DataFrame) -> DataFrame:
+def live_campaign_scoring(staged: DataFrame, lake: DataFrame, model_path: str) -> DataFrame:
     """Chance of success of campaigns still live at ingest, from a model of all finished ones."""
-    model = fit_success_model(staged)
+    model = fit_success_model(staged, model_path)
     scored = score(model, live_features(lake), "campaign_id")
     return scored.select(F.col("campaign_id").alias("id"), "p_success")
 
@@ -133,7 +138,7 @@ EFFECT_SCHEMA = T.StructType(
 )
 
 
-def success_factor_effects(spark: SparkSession, staged: DataFrame) -> DataFrame:
+def success_factor_effects(spark: SparkSession, staged: DataFrame, model_path: str) -> DataFrame:
     """Each factor level's effect on the log-odds of success, holding the other factors fixed.
 
     One logistic regression over all factors; a categorical level's
@@ -141,7 +146,7 @@ def success_factor_effects(spark: SparkSession, staged: DataFrame) -> DataFrame:
     number's per unit (log-dollar of goal, day of length).  Level counts and
     raw success rates come from a grouped aggregate of the staged rows.
     """
-    model = fit_success_model(staged)
+    model = fit_success_model(staged, model_path)
     lr = model.stages[-1]
     coefs = lr.coefficients.toArray()
     rows = []
