@@ -174,9 +174,7 @@ def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_invalid_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     root = output_root(spark, data_dir)
-    return C.quarantine_invalid_campaigns(
-        spark, staged(spark, data_dir), f"{root}/staged_clean", f"{root}/staged_quarantine"
-    )
+    return C.quarantine_invalid_campaigns(spark, staged(spark, data_dir), f"{root}/staged_split")
 
 
 def validated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

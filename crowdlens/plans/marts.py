@@ -78,20 +78,41 @@ def top_category_by_country(partials: DataFrame) -> DataFrame:
     )
 
 
+def with_top_category(partials: DataFrame) -> DataFrame:
+    """Add ``top_category`` and ``category_campaigns`` to per-(code, ..., category) partial rows.
+
+    Windows over the small partial aggregate: the rows of each (code, category)
+    are counted, then the category with the most rows wins per code (ties to
+    the smallest by code point, NULL last).  Keeping this on the same branch as
+    the summary means the staged rows are read once.
+    """
+    per_cat = F.sum("n").over(Window.partitionBy("country_code", "main_category"))
+    ranked = Window.partitionBy("country_code").orderBy(F.col("_cat_n").desc(), F.col("main_category").asc_nulls_last())
+    whole = ranked.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    return (
+        partials.withColumn("_cat_n", per_cat)
+        .withColumn("top_category", F.first("main_category").over(whole))
+        .withColumn("category_campaigns", F.first("_cat_n").over(whole).cast("bigint"))
+        .drop("_cat_n")
+    )
+
+
 def mart_campaign_summary(staged: DataFrame, min_campaigns: int = MIN_COUNTRY_CAMPAIGNS) -> DataFrame:
     """Country summary per (country_code, country_name) with at least ``min_campaigns`` rows.
 
-    The staged rows are aggregated once, at (code, name, category); the summary
-    and the top category per code are both rolled up from that small result.
-    ``top_category`` counts all names of a code; it is NULL for a NULL code.
+    The staged rows are aggregated once, at (code, name, category); the top
+    category per code and the summary are both derived from that small result
+    on one branch, so the rows are scanned once.  ``top_category`` counts all
+    names of a code and is NULL for a NULL code.
     """
-    partials = country_category_partials(staged)
+    partials = with_top_category(country_category_partials(staged))
     keys = ["country_code", "country_name"]
-    summary = finalize(merge_partials(partials, keys, SUMMARY_MEASURES), keys, SUMMARY_MEASURES).filter(
+    top = F.when(F.col("country_code").isNotNull(), F.col("top_category"))
+    merged = merge_partials(partials.withColumn("top_category", top), [*keys, "top_category"], SUMMARY_MEASURES)
+    summary = finalize(merged, [*keys, "top_category"], SUMMARY_MEASURES).filter(
         F.col("total_campaigns") >= min_campaigns
     )
-    top = top_category_by_country(partials).select("country_code", "top_category")
-    return summary.join(top, "country_code", "left").select(*keys, *SUMMARY_MEASURES, "top_category")
+    return summary.select(*keys, *SUMMARY_MEASURES, "top_category")
 
 
 def in_duration_range(staged: DataFrame, lo: int = DURATION_RANGE[0], hi: int = DURATION_RANGE[1]) -> DataFrame:

@@ -79,10 +79,15 @@ def success_pipeline(reg_param: float = 0.01) -> Pipeline:
 def fit_success_model(staged_train: DataFrame, model_path: str, reg_param: float = 0.01) -> PipelineModel:
     """Fit the pipeline, save it to ``model_path`` and return the saved model.
 
+    The feature rows are checkpointed to the session's checkpoint folder first:
+    fitting makes several passes (one per indexer, then the optimiser's), and
+    without the cut each pass would re-run the scan, dedup and staging.
+
     Scoring uses the model as reloaded: it carries no training summary, which
     would tie the model to the session that trained it.
     """
-    fitted = success_pipeline(reg_param).fit(launch_features(staged_train))
+    rows = launch_features(staged_train).select(*CATEGORICAL, *NUMERIC, "label").checkpoint()
+    fitted = success_pipeline(reg_param).fit(rows)
     fitted.write().overwrite().save(model_path)
     return PipelineModel.load(model_path)
 
@@ -144,7 +149,8 @@ def success_factor_effects(spark: SparkSession, staged: DataFrame, model_path: s
     One logistic regression over all factors; a categorical level's
     coefficient is reported against its factor's most common level, and a
     number's per unit (log-dollar of goal, day of length).  Level counts and
-    raw success rates come from a grouped aggregate of the staged rows.
+    raw success rates come from one grouped aggregate over (factor, level)
+    pairs of the staged rows, combined map-side before the shuffle.
     """
     model = fit_success_model(staged, model_path)
     lr = model.stages[-1]
@@ -167,12 +173,14 @@ def success_factor_effects(spark: SparkSession, staged: DataFrame, model_path: s
         offset += 1
     effects = spark.createDataFrame(rows, EFFECT_SCHEMA)
     feats = launch_features(staged)
-    counts = None
-    for c in CATEGORICAL:
-        per = feats.groupBy(F.col(c).alias("level")).agg(
-            F.count(F.lit(1)).alias("campaigns"), F.avg(F.col("label")).alias("success_share")
-        ).withColumn("factor", F.lit(FACTOR_OF[c]))
-        counts = per if counts is None else counts.unionByName(per)
+    pairs = F.explode(
+        F.array(*[F.struct(F.lit(FACTOR_OF[c]).alias("factor"), F.col(c).alias("level")) for c in CATEGORICAL])
+    )
+    counts = (
+        feats.select(pairs.alias("p"), "label")
+        .groupBy(F.col("p.factor").alias("factor"), F.col("p.level").alias("level"))
+        .agg(F.count(F.lit(1)).alias("campaigns"), F.avg("label").alias("success_share"))
+    )
     out = effects.join(counts, ["factor", "level"], "left")
     return out.select(
         "factor", "level", "coefficient", "odds_ratio",
