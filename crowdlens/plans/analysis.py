@@ -36,11 +36,14 @@ from crowdlens.plans.marts import (
 SUCCESS_COUNTS = ["total_campaigns", "successful_campaigns", "success_rate_pct"]
 
 
+KEYED_MEASURES = [m for m in CATEGORY_MEASURES if m != "staff_pick_rate_pct"]
+
+
 def success_measures_by_keys(
     staged: DataFrame, keys: Sequence[str] = ("currency_code", "content_language")
 ) -> DataFrame:
     """The standard success measures grouped by any staged columns."""
-    return measure_by(staged, list(keys), CATEGORY_MEASURES)
+    return measure_by(staged, list(keys), KEYED_MEASURES)
 
 
 # Grouping levels of the category and country roll-up, by grouping_id().
