@@ -320,7 +320,7 @@ def streaming_shard_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the shard files of ``data_dir`` into the streamed lake table until all are in."""
     root = output_root(spark, data_dir)
     out = f"{root}/stream_lake"
-    SI.start_shard_ingest(spark, data_dir, out, f"{root}/_checkpoints/stream_lake", glob=SHARD_GLOB).awaitTermination()
+    SI.start_shard_ingest(spark, data_dir, out, f"{out}/_checkpoint", glob=SHARD_GLOB).awaitTermination()
     return SI.ingested_table(spark, out)
 
 
@@ -328,19 +328,15 @@ def streaming_update_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw table, then stream the feed into it until the feed is in."""
     lay = layout(spark, data_dir)
     load_raw_table(spark, data_dir)
-    table = f"{lay.root}/stream_upsert"
-    SU.start_update_upsert(
-        spark, data_dir, lay.raw, table, f"{lay.root}/_checkpoints/stream_upsert", glob=UPDATES_GLOB
-    ).awaitTermination()
-    return SU.upserted_table(spark, lay.raw, table)
+    log = f"{lay.root}/stream_upsert_changelog"
+    SU.start_update_upsert(spark, data_dir, log, f"{log}/_checkpoint", glob=UPDATES_GLOB).awaitTermination()
+    return SU.compact(spark, lay.raw, log, f"{lay.root}/stream_upserted")
 
 
 def streaming_daily_final_states(spark: SparkSession, data_dir: str) -> DataFrame:
     root = output_root(spark, data_dir)
-    changelog = f"{root}/stream_final_states"
-    SF.start_daily_final_states(
-        spark, data_dir, changelog, f"{root}/_checkpoints/stream_final_states", glob=UPDATES_GLOB
-    ).awaitTermination()
+    changelog = f"{root}/stream_final_states_changelog"
+    SF.start_daily_final_states(spark, data_dir, changelog, f"{changelog}/_checkpoint", glob=UPDATES_GLOB).awaitTermination()
     return SF.daily_final_states(spark, changelog)
 
 

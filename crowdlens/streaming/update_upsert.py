@@ -1,12 +1,14 @@
 """Apply the re-scrape feed to the raw table as a stream, newest scrape winning.
 
-Each micro-batch merges its updates into the current table version and writes
-the result as the next version, ``v=<batch id>``; the first batch starts from
-the loaded raw table.  An update replaces a row only when its scrape is later
-than the row's ``last_scraped_at``, so late, older scrapes and exact repeats
-change nothing, and a replayed batch rewrites the same version from the same
-inputs.  The table is the newest version.  Each batch rewrites the whole table
-(copy-on-write), so batches should be sized to the table, not to single rows.
+Merge-on-read: each micro-batch keeps the newest scrape per id among its rows
+and writes them to its own changelog folder ``batch=<batch id>``; a replayed
+batch overwrites its folder, so every update is applied exactly once, and a
+batch costs work in proportion to its own rows, not to the table.  The
+upserted table is the loaded raw table merged with the whole changelog: per
+id the row with the latest scrape wins and the loaded row stands when no
+scrape touched it, so late, older scrapes and exact repeats change nothing.
+``compact`` materialises that merge as a month-partitioned table, which a
+daily job runs so readers need not merge a long changelog.
 """
 
 from __future__ import annotations
@@ -15,34 +17,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crowdlens.plans.updates import LAST_SCRAPED, MERGED_COLUMNS, MERGED_SCHEMA, merge_updates
-from crowdlens.schema import LOADED_COLUMNS
-from crowdlens.sources.tables import read_raw_table, write_clustered_by_month
+from crowdlens.operators.dedup import keep_first
+from crowdlens.plans.updates import LAST_SCRAPED, update_merge, write_merged_table
+from crowdlens.schema import LOADED_COLUMNS, SOURCE_COLUMN_NAMES
+from crowdlens.sources.tables import read_raw_table
 from crowdlens.streaming.fs import numbered
 
-VERSION = "v"
+BATCH = "batch"
 
 
-def current_table(spark: SparkSession, raw_path: str, table_root: str, before: int | None = None) -> DataFrame:
-    """The newest version older than ``before`` (any when None), or the loaded raw table."""
-    versions = [v for v in numbered(spark, table_root, VERSION) if before is None or v < before]
-    if versions:
-        return spark.read.schema(MERGED_SCHEMA).parquet(f"{table_root}/{VERSION}={versions[-1]}").select(*MERGED_COLUMNS)
-    raw = read_raw_table(spark, raw_path)
-    return raw.select(*LOADED_COLUMNS, F.lit(None).cast("timestamp").alias(LAST_SCRAPED))
+def newest_per_id(updates: DataFrame) -> DataFrame:
+    """The newest scrape of each id among ``updates``, in feed columns."""
+    present = set(updates.columns)
+    rows = updates.select(*[c for c in SOURCE_COLUMN_NAMES if c in present], "scraped_at")
+    return keep_first(rows.withColumn("_age", -F.unix_micros("scraped_at")), ["id"], ["_age"]).drop("_age")
+
+
+def changelog(spark: SparkSession, changelog_path: str) -> DataFrame | None:
+    batches = numbered(spark, changelog_path, BATCH)
+    if not batches:
+        return None
+    paths = [f"{changelog_path}/{BATCH}={b}" for b in batches]
+    return spark.read.option("basePath", changelog_path).parquet(*paths).drop(BATCH)
 
 
 def start_update_upsert(
     spark: SparkSession,
     updates_dir: str,
-    raw_path: str,
-    table_root: str,
+    changelog_path: str,
     checkpoint_path: str,
     glob: str = "*.parquet",
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the upsert stream over the feed files in ``updates_dir``."""
+    """Start the stream over the feed files in ``updates_dir``, appending to the changelog."""
     schema = spark.read.option("pathGlobFilter", glob).parquet(updates_dir).schema
     reader = spark.readStream.option("pathGlobFilter", glob)
     if max_files_per_trigger:
@@ -50,15 +58,22 @@ def start_update_upsert(
     feed = reader.schema(schema).parquet(updates_dir)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        session = batch.sparkSession
-        current = current_table(session, raw_path, table_root, before=batch_id)
-        merged = merge_updates(current, batch)
-        write_clustered_by_month(merged, f"{table_root}/{VERSION}={batch_id}")
+        newest_per_id(batch).write.mode("overwrite").parquet(f"{changelog_path}/{BATCH}={batch_id}")
 
     writer = feed.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 
 
-def upserted_table(spark: SparkSession, raw_path: str, table_root: str) -> DataFrame:
-    return current_table(spark, raw_path, table_root)
+def upserted_table(spark: SparkSession, raw_path: str, changelog_path: str) -> DataFrame:
+    """The raw table with every update applied so far (the merge of raw and changelog)."""
+    raw = read_raw_table(spark, raw_path)
+    log = changelog(spark, changelog_path)
+    if log is None:
+        return raw.select(*LOADED_COLUMNS, F.lit(None).cast("timestamp").alias(LAST_SCRAPED))
+    return update_merge(raw, log)
+
+
+def compact(spark: SparkSession, raw_path: str, changelog_path: str, output_path: str) -> DataFrame:
+    """Write the upserted table, month-partitioned, to ``output_path`` and return it."""
+    return write_merged_table(spark, upserted_table(spark, raw_path, changelog_path), output_path)
