@@ -76,25 +76,32 @@ def success_pipeline(reg_param: float = 0.01) -> Pipeline:
     return Pipeline(stages=[*idx, ohe, assembler, lr])
 
 
-def fit_success_model(staged_train: DataFrame, model_path: str, reg_param: float = 0.01) -> PipelineModel:
-    """Fit the pipeline, save it to ``model_path`` and return the saved model.
+def prepared(rows: DataFrame, id_col: str = "campaign_id") -> DataFrame:
+    """Feature rows (with id and, when known, the label), checkpointed to the shared folder.
 
-    The feature rows are checkpointed to the session's checkpoint folder first:
-    fitting makes several passes (one per indexer, then the optimiser's), and
-    without the cut each pass would re-run the scan, dedup and staging.
+    Fitting makes several passes (one per indexer, then the optimiser's) and
+    the same rows are scored and counted afterwards; the checkpoint cuts the
+    lineage so the scan, dedup and staging run once.
+    """
+    feats = launch_features(rows)
+    keep = [id_col, *CATEGORICAL, *NUMERIC] + (["is_successful", "label"] if "is_successful" in rows.columns else [])
+    return feats.select(*keep).checkpoint()
+
+
+def fit_success_model(train: DataFrame, model_path: str, reg_param: float = 0.01) -> PipelineModel:
+    """Fit the pipeline on prepared feature rows, save it to ``model_path`` and return the saved model.
 
     Scoring uses the model as reloaded: it carries no training summary, which
     would tie the model to the session that trained it.
     """
-    rows = launch_features(staged_train).select(*CATEGORICAL, *NUMERIC, "label").checkpoint()
-    fitted = success_pipeline(reg_param).fit(rows)
+    fitted = success_pipeline(reg_param).fit(train)
     fitted.write().overwrite().save(model_path)
     return PipelineModel.load(model_path)
 
 
 def score(model: PipelineModel, rows: DataFrame, id_col: str) -> DataFrame:
-    """``id_col``, the staged outcome when present, and ``p_success`` for every row."""
-    scored = model.transform(launch_features(rows))
+    """``id_col``, the staged outcome when present, and ``p_success`` for every prepared row."""
+    scored = model.transform(rows)
     p = vector_to_array(F.col("probability"))[1].alias("p_success")
     keep = [id_col] + (["is_successful"] if "is_successful" in rows.columns else [])
     return scored.select(*keep, p)
@@ -109,9 +116,9 @@ def success_model_fit(staged: DataFrame, model_path: str) -> DataFrame:
 
     The fitted pipeline is saved to ``model_path``.
     """
-    train = staged.filter(~is_held_out())
-    test = staged.filter(is_held_out())
-    model = fit_success_model(train, model_path)
+    rows = prepared(staged)
+    model = fit_success_model(rows.filter(~is_held_out()), model_path)
+    test = rows.filter(is_held_out())
     return score(model, test, "campaign_id").select("campaign_id", "is_successful", "p_success")
 
 
@@ -128,8 +135,8 @@ def live_features(lake: DataFrame) -> DataFrame:
 
 def live_campaign_scoring(staged: DataFrame, lake: DataFrame, model_path: str) -> DataFrame:
     """Chance of success of campaigns still live at ingest, from a model of all finished ones."""
-    model = fit_success_model(staged, model_path)
-    scored = score(model, live_features(lake), "campaign_id")
+    model = fit_success_model(prepared(staged), model_path)
+    scored = score(model, prepared(live_features(lake)), "campaign_id")
     return scored.select(F.col("campaign_id").alias("id"), "p_success")
 
 
@@ -152,10 +159,11 @@ def success_factor_effects(spark: SparkSession, staged: DataFrame, model_path: s
     raw success rates come from one grouped aggregate over (factor, level)
     pairs of the staged rows, combined map-side before the shuffle.
     """
-    model = fit_success_model(staged, model_path)
+    feats = prepared(staged)
+    model = fit_success_model(feats, model_path)
     lr = model.stages[-1]
     coefs = lr.coefficients.toArray()
-    rows = []
+    entries = []
     offset = 0
     for i, c in enumerate(CATEGORICAL):
         labels = list(model.stages[i].labels)
@@ -164,15 +172,14 @@ def success_factor_effects(spark: SparkSession, staged: DataFrame, model_path: s
         base = block[0]
         for j, level in enumerate(labels):
             coef = float(block[j] - base)
-            rows.append((FACTOR_OF[c], level, coef, math.exp(coef)))
+            entries.append((FACTOR_OF[c], level, coef, math.exp(coef)))
         offset += size
     for n in NUMERIC:
         coef = float(coefs[offset])
         if n in FACTOR_OF:
-            rows.append((FACTOR_OF[n], "per_unit", coef, math.exp(coef)))
+            entries.append((FACTOR_OF[n], "per_unit", coef, math.exp(coef)))
         offset += 1
-    effects = spark.createDataFrame(rows, EFFECT_SCHEMA)
-    feats = launch_features(staged)
+    effects = spark.createDataFrame(entries, EFFECT_SCHEMA)
     pairs = F.explode(
         F.array(*[F.struct(F.lit(FACTOR_OF[c]).alias("factor"), F.col(c).alias("level")) for c in CATEGORICAL])
     )
