@@ -241,6 +241,10 @@ def outcome_amount_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.outcome_amount_conflicts(staged(spark, data_dir))
 
 
+def currency_country_mismatches(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.currency_country_mismatches(staged(spark, data_dir))
+
+
 # Dashboard tiles ----------------------------------------------------------------------------
 
 

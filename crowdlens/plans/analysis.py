@@ -9,9 +9,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from crowdlens.functions.numeric import pct
 from crowdlens.operators.cohorts import cohort_measures, lift
 from crowdlens.operators.measures import (
     CATEGORY_MEASURES,
@@ -203,3 +204,33 @@ def outcome_amount_conflicts(staged: DataFrame) -> DataFrame:
     )
     kind = F.when(~F.col("is_successful"), F.lit("failed_but_funded")).otherwise(F.lit("successful_but_short"))
     return rows.select("campaign_id", kind.alias("kind"), "main_category", "country_code", "funding_ratio")
+
+
+def currency_country_mismatches(staged: DataFrame) -> DataFrame:
+    """Finished campaigns whose currency is not the usual one of their country.
+
+    A country's usual currency is the one most of its staged campaigns use
+    (ties to the smallest code, NULL last).  One row per (country_code,
+    currency_code) pair that is not the usual one: its campaigns, their share
+    of the country's campaigns in percent, and the usual currency.  Such rows
+    convert goals and pledges at another country's rate, so they show where
+    the USD measures mix conversions.  One aggregate over the staged rows,
+    then windows over the small (country, currency) result.
+    """
+    pairs = staged.groupBy("country_code", "currency_code").agg(F.count(F.lit(1)).alias("n"))
+    by_country = Window.partitionBy("country_code")
+    ranked = by_country.orderBy(F.col("n").desc(), F.col("currency_code").asc_nulls_last()).rowsBetween(
+        Window.unboundedPreceding, Window.unboundedFollowing
+    )
+    out = (
+        pairs.withColumn("usual_currency", F.first("currency_code").over(ranked))
+        .withColumn("country_campaigns", F.sum("n").over(by_country))
+        .filter(~F.col("currency_code").eqNullSafe(F.col("usual_currency")))
+    )
+    return out.select(
+        "country_code",
+        "currency_code",
+        F.col("n").cast("bigint").alias("campaigns"),
+        pct(F.col("n"), F.col("country_campaigns")).alias("share_pct"),
+        "usual_currency",
+    )
