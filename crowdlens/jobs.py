@@ -169,7 +169,7 @@ def staging_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return C.mart_checks(M.build_marts(staged(spark, data_dir)))
+    return C.mart_checks(M.build_marts_one_pass(staged(spark, data_dir)))
 
 
 def quarantine_invalid_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -153,3 +153,26 @@ def test_means_round_ties_away_from_zero(spark):
 def test_session_time_zone_does_not_move_dates(spark):
     r = stage1(spark, launched_at=1609459200)
     assert r.launched_date == dt.date(2021, 1, 1)
+
+
+def test_one_pass_marts_equal_single_marts(spark):
+    from tests import compare as C
+
+    rows = [dict(deadline=1609459200 + d * 86400, goal=float(g), staff_pick=p, country=c, launched_at=la)
+            for d, g, p, c, la in [(7, 500, True, "us", 1609459200), (0, 1000, False, "gb", 1609459200),
+                                   (130, 99999.99, None, None, 1609459200), (30, 25000, True, "us", None),
+                                   (45, 0, False, "de", 1612137600)]]
+    staged = stage_campaigns(raw(spark, *rows))
+    one = M.build_marts_one_pass(staged, checkpoint=False)
+    for name, build in M.MART_BUILDERS.items():
+        single = build(staged)
+        assert one[name].columns == single.columns, name
+        assert C.spark_rows(one[name], single.columns) == C.spark_rows(single, single.columns), name
+
+
+def test_one_pass_on_empty_input_keeps_schemas(spark):
+    staged = stage_campaigns(raw(spark, dict(state=2)))
+    one = M.build_marts_one_pass(staged, checkpoint=False)
+    for name, build in M.MART_BUILDERS.items():
+        types = [(f.name, f.dataType) for f in build(staged).schema.fields]
+        assert one[name].count() == 0 and [(f.name, f.dataType) for f in one[name].schema.fields] == types, name
