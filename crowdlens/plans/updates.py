@@ -72,22 +72,23 @@ def state_transitions(lake: DataFrame, updates: DataFrame, snapshot_time: dt.dat
     """Each change of a campaign's state, from its shard row through its re-scrapes.
 
     The shard row is observed at ``snapshot_time`` and comes first at equal
-    times; copies of one scrape count once; NULL compares as a value.
+    times; copies of one scrape count once; NULL compares as a value.  One
+    shuffle on id: copies are dropped and changes found by windows over the
+    same partitioning and order.
     """
     shard_obs = lake.filter(F.col("id").isNotNull()).select(
         "id", "state", F.lit(snapshot_time).cast("timestamp").alias("observed_at"), F.lit(0).alias("_src")
     )
-    scrapes = updates.select("id", "state", F.col("scraped_at").cast("timestamp").alias("observed_at")).dropDuplicates(
-        ["id", "observed_at"]
-    )
-    obs = shard_obs.unionByName(scrapes.withColumn("_src", F.lit(1)))
+    scrapes = updates.select("id", "state", F.col("scraped_at").cast("timestamp").alias("observed_at"), F.lit(1).alias("_src"))
     w = Window.partitionBy("id").orderBy("observed_at", "_src")
-    with_prev = obs.withColumn("_prev", F.lag("state").over(w)).withColumn("_pos", F.row_number().over(w))
+    obs = shard_obs.unionByName(scrapes)
+    is_copy = (F.lag("observed_at").over(w) == F.col("observed_at")) & (F.lag("_src").over(w) == F.col("_src"))
+    distinct_obs = obs.withColumn("_copy", F.coalesce(is_copy, F.lit(False))).filter(~F.col("_copy"))
+    with_prev = distinct_obs.withColumn("_prev", F.lag("state").over(w)).withColumn("_pos", F.row_number().over(w))
     changes = with_prev.filter((F.col("_pos") > 1) & ~F.col("state").eqNullSafe(F.col("_prev")))
-    seq = F.row_number().over(Window.partitionBy("id").orderBy("observed_at", "_src"))
     return changes.select(
         "id",
-        seq.cast("int").alias("seq"),
+        F.row_number().over(w).cast("int").alias("seq"),
         F.col("_prev").cast("bigint").alias("from_state"),
         F.col("state").cast("bigint").alias("to_state"),
         F.col("observed_at").alias("changed_at"),
