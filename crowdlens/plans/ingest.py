@@ -9,6 +9,7 @@ declared raw schema and replaces the month-partitioned raw table.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -29,6 +30,8 @@ from crowdlens.schema import (
 from crowdlens.sources.shards import ORDER_COLUMNS, read_shards, tagged, union_by_name
 from crowdlens.sources.tables import read_raw_table, write_clustered_by_month, write_table
 
+log = logging.getLogger("crowdlens.ingest")
+
 
 def select_wanted(df: DataFrame, wanted: Sequence[str] = SOURCE_COLUMN_NAMES, keep: Sequence[str] = ()) -> DataFrame:
     """Those wanted columns that exist, in list order, plus ``keep``; extras are dropped."""
@@ -100,6 +103,7 @@ def ingest_shards(spark: SparkSession, shard_paths: Sequence[str], lake_path: st
     audit = {f"shard_{s.ordinal}": int(counts[f"shard_{s.ordinal}"]) for s in shards}
     audit["combined"] = int(counts["combined"])
     audit["deduplicated"] = int(after.get["deduplicated"])
+    log.info("ingested %s into %s: %s", list(shard_paths), lake_path, audit)
     return IngestResult(spark.read.parquet(lake_path), audit)
 
 
@@ -137,10 +141,17 @@ def _conform_columns(schema: tuple) -> list:
     return out
 
 
-def load_raw_table(spark: SparkSession, lake_path: str, raw_path: str) -> DataFrame:
-    """Replace the raw table at ``raw_path`` with the conformed lake file; return the table."""
-    raw = conform_raw(spark.read.parquet(lake_path))
-    write_clustered_by_month(raw, raw_path)
+def load_raw_table(
+    spark: SparkSession, lake_path: str, raw_path: str, loaded: Observation | None = None
+) -> DataFrame:
+    """Replace the raw table at ``raw_path`` with the conformed lake file; return the table.
+
+    The loaded row count is observed during the write (as ``rows`` of
+    ``loaded`` when given) and logged.
+    """
+    loaded = loaded or Observation("load_raw")
+    write_clustered_by_month(conform_raw(spark.read.parquet(lake_path)), raw_path, loaded)
+    log.info("loaded %s rows into %s", loaded.get["rows"], raw_path)
     return read_raw_table(spark, raw_path)
 
 

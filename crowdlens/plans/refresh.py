@@ -16,7 +16,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import types as T
 
 from crowdlens.operators.quality import REPORT_COLUMNS
@@ -58,9 +58,10 @@ AUDIT_SCHEMA = T.StructType([T.StructField("stage", T.StringType()), T.StructFie
 def refresh_ingestion_layer(spark: SparkSession, shard_paths: Sequence[str], layout: Layout) -> DataFrame:
     """Ingest then load; one audit row per stage: each shard, combined, deduplicated, loaded."""
     result = ingest_shards(spark, shard_paths, layout.lake)
-    raw = load_raw_table(spark, layout.lake, layout.raw)
+    loaded = Observation("refresh_load")
+    load_raw_table(spark, layout.lake, layout.raw, loaded)
     audit = dict(result.audit)
-    audit["loaded"] = raw.count()
+    audit["loaded"] = int(loaded.get["rows"])
     return spark.createDataFrame(list(audit.items()), AUDIT_SCHEMA)
 
 
