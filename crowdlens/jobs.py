@@ -245,6 +245,10 @@ def currency_country_mismatches(spark: SparkSession, data_dir: str) -> DataFrame
     return A.currency_country_mismatches(staged(spark, data_dir))
 
 
+def launch_lead_time_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    return A.launch_lead_time_by_category(staged(spark, data_dir))
+
+
 # Dashboard tiles ----------------------------------------------------------------------------
 
 

@@ -234,3 +234,34 @@ def currency_country_mismatches(staged: DataFrame) -> DataFrame:
         pct(F.col("n"), F.col("country_campaigns")).alias("share_pct"),
         "usual_currency",
     )
+
+
+# Lead time longer than this many days counts as a slow launch.
+QUICK_LAUNCH_DAYS = 30
+
+
+def launch_lead_time_by_category(staged: DataFrame, quick_days: int = QUICK_LAUNCH_DAYS) -> DataFrame:
+    """Days from creation to launch per main_category, and success of quick against slow launches.
+
+    ``lead_days`` is the number of UTC midnights between the creation and the
+    launch; it is negative for the few campaigns created after their launch,
+    which are counted.  Campaigns with a lead of at most ``quick_days`` form
+    the quick cohort, the others the slow one; a campaign with no lead (a
+    missing time) is in neither.
+    """
+    created = F.date_from_unix_date(F.floor(F.unix_seconds("created_at_ts") / F.lit(86400)).cast("int"))
+    rows = staged.withColumn("lead_days", F.datediff("launched_date", created).cast("bigint"))
+    lead = F.col("lead_days")
+    measures = [
+        "total_campaigns",
+        "success_rate_pct",
+        mean_of("avg_lead_days", "lead_days", 0, 1),
+        Measure(
+            "created_after_launch",
+            {"n_created_after": lambda: F.count_if(lead < 0)},
+            lambda p: p("n_created_after").cast("bigint"),
+        ),
+        *cohort_measures("quick_launch", lambda: lead <= quick_days, "quick", with_means=False),
+        *cohort_measures("slow_launch", lambda: lead > quick_days, "slow", with_means=False),
+    ]
+    return measure_by(rows, ["main_category"], measures)
