@@ -1,5 +1,8 @@
 """Laws the jobs must keep on the sample tables: totals add up, reruns change nothing."""
 
+import os
+
+import pytest
 from pyspark.sql import functions as F
 
 from crowdlens import jobs
@@ -25,17 +28,21 @@ def test_marts_add_up_to_staging(spark, sf001):
     assert m.filter(F.col("successful_campaigns") + F.col("failed_campaigns") != F.col("total_campaigns")).count() == 0
 
 
-def test_rollup_levels_each_sum_to_staging(spark, sf001):
-    n = jobs.staged(spark, sf001).count()
-    r = jobs.category_country_rollup(spark, sf001)
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_rollup_levels_each_sum_to_staging(spark, data_root, folder):
+    data = os.path.join(data_root, folder)
+    n = jobs.staged(spark, data).count()
+    r = jobs.category_country_rollup(spark, data)
     sums = {row["level"]: row["s"] for row in r.groupBy("level").agg(F.sum("total_campaigns").alias("s")).collect()}
     assert sums == {"category_country": n, "category": n, "country": n, "total": n}
 
 
-def test_exclusion_report_explains_the_gap(spark, sf001):
-    rep = {r.reason: r.row_count for r in jobs.staging_exclusion_report(spark, sf001).collect()}
-    assert sum(rep.values()) == jobs.raw_rows(spark, sf001).count()
-    assert rep["kept"] == jobs.staged(spark, sf001).count()
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_exclusion_report_explains_the_gap(spark, data_root, folder):
+    data = os.path.join(data_root, folder)
+    rep = {r.reason: r.row_count for r in jobs.staging_exclusion_report(spark, data).collect()}
+    assert sum(rep.values()) == jobs.raw_rows(spark, data).count()
+    assert rep["kept"] == jobs.staged(spark, data).count()
 
 
 def test_partition_profile_sums_to_raw(spark, sf001):
