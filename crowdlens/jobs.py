@@ -27,10 +27,11 @@ from crowdlens.plans.ingest import ingest_shards as _ingest, load_raw_table as _
 from crowdlens.plans.staging import stage_campaigns
 from crowdlens.schema import SOURCE_COLUMN_NAMES
 from crowdlens.sources.shards import ORDER_COLUMNS, SOURCE_FILE, shard_union
-from crowdlens.sources.tables import publish_view, shared_root
+from crowdlens.sources.tables import publish_view, read_raw_table, shared_root
 from crowdlens.streaming import final_states as SF
 from crowdlens.streaming import shard_ingest as SI
 from crowdlens.streaming import update_upsert as SU
+from crowdlens.sources.fs import child_names
 
 SHARD_FILES = ("campaign_shard_0.parquet", "campaign_shard_1.parquet")
 UPDATES_FILE = "campaign_updates.parquet"
@@ -174,7 +175,9 @@ def mart_checks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine_invalid_campaigns(spark: SparkSession, data_dir: str) -> DataFrame:
     root = output_root(spark, data_dir)
-    return C.quarantine_invalid_campaigns(spark, staged(spark, data_dir), f"{root}/staged_split")
+    return C.quarantine_invalid_campaigns(
+        spark, staged(spark, data_dir), f"{root}/staged_clean", f"{root}/staged_quarantine"
+    )
 
 
 def validated_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,8 +189,10 @@ def validated_refresh_report_mode(spark: SparkSession, data_dir: str) -> DataFra
 
 
 def refresh_mart_layer(spark: SparkSession, data_dir: str) -> DataFrame:
-    raw = load_raw_table(spark, data_dir)
-    return R.refresh_mart_layer(spark, raw, layout(spark, data_dir))
+    """Rebuild the marts from the raw table as it stands; load it first only when there is none."""
+    lay = layout(spark, data_dir)
+    raw = read_raw_table(spark, lay.raw) if child_names(spark, lay.raw) else load_raw_table(spark, data_dir)
+    return R.refresh_mart_layer(spark, raw, lay)
 
 
 # Analyses -----------------------------------------------------------------------------------

@@ -40,29 +40,18 @@ def with_failure_reasons(staged: DataFrame) -> DataFrame:
     return flagged.withColumn("reasons", reasons).drop("_id_copies")
 
 
-STATUS = "status"
+def quarantine_invalid_campaigns(spark: SparkSession, staged: DataFrame, clean_path: str, quarantine_path: str) -> DataFrame:
+    """Write passing rows, unchanged, to ``clean_path`` and failing rows with reasons to ``quarantine_path``.
 
-
-def quarantine_invalid_campaigns(spark: SparkSession, staged: DataFrame, output_path: str) -> DataFrame:
-    """Split staged rows into ``<output_path>/status=clean`` and ``<output_path>/status=quarantine``.
-
-    One pass: rows are flagged, then written once, partitioned by status, so
-    each table is one partition folder; quarantined rows keep their reasons.
-    Returns one row per failing staged row and reason, read from the
+    The flagged rows are checkpointed to the shared checkpoint folder first, so
+    the staged rows (and whatever produces them) are computed once for both
+    writes.  Returns one row per failing staged row and reason, read from the
     quarantine table.
     """
-    flagged = with_failure_reasons(staged)
-    status = F.when(F.size("reasons") == 0, F.lit("clean")).otherwise(F.lit("quarantine"))
-    write_table(flagged.withColumn(STATUS, status), output_path, partition_by=[STATUS])
-    failing = spark.read.parquet(quarantine_table(output_path))
+    flagged = with_failure_reasons(staged).checkpoint()
+    write_table(flagged.filter(F.size("reasons") == 0).drop("reasons"), clean_path)
+    write_table(flagged.filter(F.size("reasons") > 0), quarantine_path)
+    failing = spark.read.parquet(quarantine_path)
     return failing.select(
         "campaign_id", F.explode("reasons").alias("reason"), "main_category", "country_code", "campaign_duration_days"
     )
-
-
-def clean_table(output_path: str) -> str:
-    return f"{output_path}/{STATUS}=clean"
-
-
-def quarantine_table(output_path: str) -> str:
-    return f"{output_path}/{STATUS}=quarantine"

@@ -1,4 +1,4 @@
-"""Listing of table version folders through the Hadoop file system of the session."""
+"""Listing of table folders through the Hadoop file system of the session."""
 
 from __future__ import annotations
 

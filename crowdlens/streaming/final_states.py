@@ -24,7 +24,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 
 from crowdlens.operators.dedup import keep_first
 from crowdlens.schema import FINAL_STATES
-from crowdlens.streaming.fs import numbered
+from crowdlens.sources.fs import numbered
 
 LATENESS = "10 days"
 CHANGE = "changelog_batch"

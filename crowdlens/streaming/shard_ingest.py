@@ -19,7 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 from crowdlens.plans.ingest import ingest_frame
 from crowdlens.schema import SOURCE_COLUMN_NAMES
 from crowdlens.sources.shards import read_shards, tagged, union_by_name
-from crowdlens.streaming.fs import numbered
+from crowdlens.sources.fs import numbered
 
 BATCH_COLUMN = "arrival_batch"
 # Schema of the binary file source; only path and modification time are selected, so file

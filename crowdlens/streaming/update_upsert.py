@@ -21,7 +21,7 @@ from crowdlens.operators.dedup import keep_first
 from crowdlens.plans.updates import LAST_SCRAPED, update_merge, write_merged_table
 from crowdlens.schema import LOADED_COLUMNS, SOURCE_COLUMN_NAMES
 from crowdlens.sources.tables import read_raw_table
-from crowdlens.streaming.fs import numbered
+from crowdlens.sources.fs import numbered
 
 BATCH = "batch"
 

@@ -94,9 +94,11 @@ def test_quarantine_law(spark, sf001, scratch):
     from crowdlens.plans import checks as C
 
     staged = jobs.staged(spark, sf001)
-    reasons = C.quarantine_invalid_campaigns(spark, staged, f"{scratch}/split")
-    clean = spark.read.parquet(C.clean_table(f"{scratch}/split")).count()
-    failing = spark.read.parquet(C.quarantine_table(f"{scratch}/split")).count()
+    reasons = C.quarantine_invalid_campaigns(spark, staged, f"{scratch}/clean", f"{scratch}/quarantine")
+    clean_table = spark.read.parquet(f"{scratch}/clean")
+    assert clean_table.columns == staged.columns
+    clean = clean_table.count()
+    failing = spark.read.parquet(f"{scratch}/quarantine").count()
     assert clean + failing == staged.count()
     assert reasons.select("campaign_id", "reason").distinct().count() == reasons.count()
 
