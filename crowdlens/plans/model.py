@@ -150,6 +150,26 @@ EFFECT_SCHEMA = T.StructType(
 )
 
 
+def feature_index(scored: DataFrame) -> dict[tuple[str, str | None], int]:
+    """Position of each (feature column, level) in the assembled vector, from its ML metadata.
+
+    One-hot slots are named ``<column>_vec_<level>``; numeric slots carry the
+    column name and map to (column, None).
+    """
+    attrs = scored.schema["features"].metadata["ml_attr"]["attrs"]
+    out: dict[tuple[str, str | None], int] = {}
+    for group in attrs.values():
+        for a in group:
+            name = a["name"]
+            for c in CATEGORICAL:
+                if name.startswith(f"{c}_vec_"):
+                    out[(c, name[len(c) + 5:])] = a["idx"]
+                    break
+            else:
+                out[(name, None)] = a["idx"]
+    return out
+
+
 def success_factor_effects(spark: SparkSession, staged: DataFrame, model_path: str) -> DataFrame:
     """Each factor level's effect on the log-odds of success, holding the other factors fixed.
 
@@ -161,24 +181,19 @@ def success_factor_effects(spark: SparkSession, staged: DataFrame, model_path: s
     """
     feats = prepared(staged)
     model = fit_success_model(feats, model_path)
-    lr = model.stages[-1]
-    coefs = lr.coefficients.toArray()
+    coefs = model.stages[-1].coefficients.toArray()
+    index = feature_index(model.transform(feats))
     entries = []
-    offset = 0
     for i, c in enumerate(CATEGORICAL):
         labels = list(model.stages[i].labels)
-        size = len(labels) + 1
-        block = coefs[offset : offset + size]
-        base = block[0]
-        for j, level in enumerate(labels):
-            coef = float(block[j] - base)
+        base = coefs[index[(c, labels[0])]]
+        for level in labels:
+            coef = float(coefs[index[(c, level)]] - base)
             entries.append((FACTOR_OF[c], level, coef, math.exp(coef)))
-        offset += size
     for n in NUMERIC:
-        coef = float(coefs[offset])
         if n in FACTOR_OF:
+            coef = float(coefs[index[(n, None)]])
             entries.append((FACTOR_OF[n], "per_unit", coef, math.exp(coef)))
-        offset += 1
     effects = spark.createDataFrame(entries, EFFECT_SCHEMA)
     pairs = F.explode(
         F.array(*[F.struct(F.lit(FACTOR_OF[c]).alias("factor"), F.col(c).alias("level")) for c in CATEGORICAL])

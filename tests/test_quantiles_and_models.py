@@ -37,3 +37,25 @@ def test_success_model_beats_chance_on_held_out_ids(spark, data_root):
     assert ML.auc(scored) >= 0.68
     mean_p, share = scored.agg(F.avg("p_success"), F.avg(F.col("is_successful").cast("double"))).first()
     assert abs(mean_p - share) <= 0.03
+
+
+def test_live_scores_rank_later_outcomes(spark, data_root):
+    from crowdlens.operators.dedup import keep_first
+
+    data = f"{data_root}/sf0.1"
+    scores = jobs.live_campaign_scoring(spark, data)
+    feed = jobs.updates(spark, data).withColumn("_age", -F.unix_micros("scraped_at"))
+    latest = keep_first(feed, ["id"], ["_age"]).filter(F.col("state").isin(0, 1))
+    judged = scores.join(latest.select("id", (F.col("state") == 1).alias("is_successful")), "id").cache()
+    assert judged.count() >= 200
+    assert ML.auc(judged) >= 0.65
+    assert scores.filter((F.col("p_success") < 0) | (F.col("p_success") > 1)).count() == 0
+
+
+def test_factor_effects_cover_every_factor_and_favour_staff_picks(spark, sf001):
+    effects = jobs.success_factor_effects(spark, sf001).cache()
+    factors = {r.factor for r in effects.select("factor").distinct().collect()}
+    assert {"category", "country", "staff_pick", "launch_month", "duration_band", "goal", "duration"} <= factors
+    pick = effects.filter((F.col("factor") == "staff_pick") & (F.col("level") == "true")).first()
+    assert pick is not None and pick.coefficient > 0 and pick.odds_ratio > 1
+    assert effects.filter(F.col("odds_ratio") <= 0).count() == 0
