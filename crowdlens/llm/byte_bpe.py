@@ -29,7 +29,7 @@ from crowdlens.llm.columns import add_columns
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Strings whose values are remembered per Python worker and kind, at most twice this number.
-REMEMBERED = 250_000
+REMEMBERED = 120_000
 #: Longer pieces are encoded each time.
 REMEMBERED_CHARS = 64
 

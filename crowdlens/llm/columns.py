@@ -9,6 +9,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+#: Bytes of a batch computed on at once, about, so that a worker's memory stays small.
+SLICE_BYTES = 1 << 22
+
 
 def without(df: DataFrame, names: list[str]) -> DataFrame:
     """Drop columns whose names equal one of ``names`` in any case, so that new ones can take their place."""
@@ -31,8 +34,9 @@ def add_columns(df: DataFrame, source: str | Sequence[str], ddl: str, compute: C
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                made = compute(*batch.columns[width:])
-                yield pa.RecordBatch.from_arrays([*batch.columns[:width], *made], names=schema.names)
+            rows = max(1, batch.num_rows * SLICE_BYTES // max(1, batch.nbytes))
+            for part in (batch.slice(at, rows) for at in range(0, batch.num_rows, rows)):
+                made = compute(*part.columns[width:])
+                yield pa.RecordBatch.from_arrays([*part.columns[:width], *made], names=schema.names)
 
     return df.select(*[df[f"`{c}`"] for c in rest.columns], *read).mapInArrow(run, schema)
