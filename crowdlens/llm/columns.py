@@ -13,6 +13,12 @@ from pyspark.sql import types as T
 SLICE_BYTES = 1 << 22
 
 
+def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows of about ``SLICE_BYTES``."""
+    rows = max(1, batch.num_rows * SLICE_BYTES // max(1, batch.nbytes))
+    return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
+
+
 def without(df: DataFrame, names: list[str]) -> DataFrame:
     """Drop columns whose names equal one of ``names`` in any case, so that new ones can take their place."""
     taken = {n.lower() for n in names}
@@ -34,8 +40,7 @@ def add_columns(df: DataFrame, source: str | Sequence[str], ddl: str, compute: C
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = max(1, batch.num_rows * SLICE_BYTES // max(1, batch.nbytes))
-            for part in (batch.slice(at, rows) for at in range(0, batch.num_rows, rows)):
+            for part in slices(batch):
                 made = compute(*part.columns[width:])
                 yield pa.RecordBatch.from_arrays([*part.columns[:width], *made], names=schema.names)
 

@@ -12,11 +12,14 @@ windows than needed pass it, which costs time but never changes the result.
 
 from __future__ import annotations
 
+from itertools import chain
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from crowdlens.llm.columns import slices
 from crowdlens.llm.shared import sendable, stored
 from crowdlens.llm.words import Block, blocks, inside_rows, windows
 
@@ -56,7 +59,7 @@ def hit_anchors(docs: DataFrame, part_bits: int) -> np.ndarray:
     """A bit for each anchor that a run of words in another text hits."""
 
     def send(batches):
-        for batch in batches:
+        for batch in chain.from_iterable(map(slices, batches)):
             part, probe = probes(batch.column(0), part_bits)
             edge = np.concatenate([[0], np.flatnonzero(np.diff(part)) + 1, [len(part)]]) if len(part) else np.zeros(1, np.int64)
             packed = [probe[i:j].tobytes() for i, j in zip(edge, edge[1:])]
@@ -102,7 +105,7 @@ def repeated_windows(docs: DataFrame, table: np.ndarray) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def find(batches):
-        for batch in batches:
+        for batch in chain.from_iterable(map(slices, batches)):
             ids = batch.column(0).to_numpy()
             for b in blocks(batch.column(1)):
                 at, h = windows_at_hits(b, shared.value)
@@ -134,7 +137,7 @@ def _remaining(docs: DataFrame) -> DataFrame:
     """Count and cut each text by ``repeats``: the starts of repeated windows; null for a text that is repeated whole."""
 
     def run(batches):
-        for batch in batches:
+        for batch in chain.from_iterable(map(slices, batches)):
             ids, texts, repeats = batch.columns
             offsets = repeats.offsets.to_numpy()
             at, whole = repeats.values.to_numpy(), repeats.is_null().to_numpy(zero_copy_only=False)
