@@ -23,7 +23,7 @@ from crowdlens.plans import model as ML
 from crowdlens.plans import refresh as R
 from crowdlens.plans import tiles as TL
 from crowdlens.plans import updates as UP
-from crowdlens.plans.ingest import ingest_shards as _ingest, load_raw_table as _load, raw_from_shards
+from crowdlens.plans.ingest import ingest_shards as _ingest, load_raw_table as _load
 from crowdlens.plans.staging import stage_campaigns
 from crowdlens.schema import SOURCE_COLUMN_NAMES
 from crowdlens.sources.shards import ORDER_COLUMNS, SOURCE_FILE, shard_union
@@ -31,7 +31,7 @@ from crowdlens.sources.tables import publish_view, read_raw_table, shared_root
 from crowdlens.streaming import final_states as SF
 from crowdlens.streaming import shard_ingest as SI
 from crowdlens.streaming import update_upsert as SU
-from crowdlens.sources.fs import child_names
+from crowdlens.sources.fs import completed_at
 
 SHARD_FILES = ("campaign_shard_0.parquet", "campaign_shard_1.parquet")
 UPDATES_FILE = "campaign_updates.parquet"
@@ -53,8 +53,8 @@ def output_root(spark: SparkSession, data_dir: str) -> str:
 
 
 def staged(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Staged campaigns computed from the shards in one lazy plan."""
-    return stage_campaigns(raw_from_shards(spark, shard_paths(data_dir)))
+    """Staged campaigns of the raw table."""
+    return stage_campaigns(raw_rows(spark, data_dir))
 
 
 def _mart(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -140,14 +140,17 @@ LAUNCH_RANGE = ("2021-03-15", "2022-03-14")
 
 
 def launch_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the raw table, then read the campaigns launched in ``LAUNCH_RANGE``."""
-    raw = load_raw_table(spark, data_dir)
+    """Read the raw table's campaigns launched in ``LAUNCH_RANGE``."""
+    raw = raw_rows(spark, data_dir)
     return U.launch_range_read(raw, *LAUNCH_RANGE)
 
 
 def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table's rows, computed from the shards without writing."""
-    return raw_from_shards(spark, shard_paths(data_dir))
+    """The raw table, loaded first if it is missing, unfinished or older than a shard."""
+    lay = layout(spark, data_dir)
+    if completed_at(spark, lay.raw) <= max(completed_at(spark, path) for path in shard_paths(data_dir)):
+        return load_raw_table(spark, data_dir)
+    return read_raw_table(spark, lay.raw)
 
 
 def staging_exclusion_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -191,7 +194,7 @@ def validated_refresh_report_mode(spark: SparkSession, data_dir: str) -> DataFra
 def refresh_mart_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the marts from the raw table as it stands; load it first only when there is none."""
     lay = layout(spark, data_dir)
-    raw = read_raw_table(spark, lay.raw) if child_names(spark, lay.raw) else load_raw_table(spark, data_dir)
+    raw = read_raw_table(spark, lay.raw) if completed_at(spark, lay.raw) else load_raw_table(spark, data_dir)
     return R.refresh_mart_layer(spark, raw, lay)
 
 
@@ -300,7 +303,7 @@ def update_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the raw table, merge the feed into it and write the merged table."""
     raw = load_raw_table(spark, data_dir)
     merged = UP.update_merge(raw, updates(spark, data_dir))
-    return UP.write_merged_table(spark, merged, layout(spark, data_dir).merged)
+    return UP.write_merged_table(spark, merged, f"{output_root(spark, data_dir)}/updates_merged")
 
 
 def state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -313,12 +316,12 @@ def late_update_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def incremental_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    load_raw_table(spark, data_dir)
+    raw_rows(spark, data_dir)
     return R.incremental_refresh(spark, updates(spark, data_dir), layout(spark, data_dir), mode="block")
 
 
 def incremental_refresh_report_mode(spark: SparkSession, data_dir: str) -> DataFrame:
-    load_raw_table(spark, data_dir)
+    raw_rows(spark, data_dir)
     return R.incremental_refresh(spark, updates(spark, data_dir), layout(spark, data_dir), mode="report")
 
 

@@ -70,23 +70,20 @@ def duplicate_id_audit(tagged_rows: DataFrame) -> DataFrame:
 
     Versions compare the 22 declared source columns both shards carry; grouping
     treats NULL as equal to NULL and NaN as equal to NaN, and the union has
-    already widened numbers to a common type.  Two hash aggregates, both
-    combined map-side: first per (id, version), keeping its row count, a
-    bitmask of the shards holding it and its first position; then per id.
+    already widened numbers to a common type.  Ids are counted first, so only
+    rows of repeated ids are compared column by column.
     """
-    version_cols = [c for c in SOURCE_COLUMN_NAMES if c != "ratio" and c in tagged_rows.columns]
-    per_version = tagged_rows.groupBy("id", *version_cols).agg(
-        F.count(F.lit(1)).alias("n"),
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), F.col("shard_ordinal"))).alias("shard_mask"),
-        F.min(_order_key()).alias("first_at"),
+    version_cols = [c for c in SOURCE_COLUMN_NAMES if c not in ("id", "ratio") and c in tagged_rows.columns]
+    counts = tagged_rows.groupBy(F.col("id").alias("_id")).agg(
+        F.count(F.lit(1)).alias("copies"), F.count_distinct("shard_ordinal").cast("int").alias("shards")
     )
-    per_id = per_version.groupBy("id").agg(
-        F.sum("n").cast("bigint").alias("copies"),
-        F.bit_count(F.bit_or("shard_mask")).cast("int").alias("shards"),
+    repeated = counts.filter(F.col("copies") >= 2)
+    rows = tagged_rows.join(repeated, tagged_rows["id"].eqNullSafe(repeated["_id"]))
+    per_version = rows.groupBy("id", "copies", "shards", *version_cols).agg(F.min(_order_key()).alias("first_at"))
+    return per_version.groupBy("id", "copies", "shards").agg(
         F.count(F.lit(1)).cast("bigint").alias("distinct_versions"),
         F.min_by("state", F.col("first_at")).cast("bigint").alias("kept_state"),
     )
-    return per_id.filter(F.col("copies") >= 2)
 
 
 def shard_schema_drift(spark: SparkSession, shard_paths: Sequence[str]) -> DataFrame:

@@ -153,11 +153,3 @@ def load_raw_table(
     write_clustered_by_month(conform_raw(spark.read.parquet(lake_path)), raw_path, loaded)
     log.info("loaded %s rows into %s", loaded.get["rows"], raw_path)
     return read_raw_table(spark, raw_path)
-
-
-def raw_from_shards(spark: SparkSession, shard_paths: Sequence[str]) -> DataFrame:
-    """The raw table's rows computed lazily from the shards, without writing anything."""
-    shards = read_shards(spark, shard_paths)
-    unioned = union_by_name([tagged(s) for s in shards], leading=SOURCE_COLUMN_NAMES)
-    return conform_raw(ingest_frame(unioned))
-

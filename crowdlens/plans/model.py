@@ -11,6 +11,7 @@ regression, trained and applied on the executors.
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -26,6 +27,8 @@ from crowdlens.plans.staging import staged_columns
 
 CATEGORICAL = ["category_level", "country_level", "staff_pick_level", "launch_month_level", "duration_level"]
 NUMERIC = ["log_goal_usd", "goal_missing", "duration_days", "duration_missing"]
+# The effect estimate takes length as a band alone: with the number of days beside it, neither would be its effect.
+EFFECT_NUMERIC = ["log_goal_usd", "goal_missing"]
 # Factors reported by the effect estimate: categorical features and the numbers they come from.
 FACTOR_OF = {
     "category_level": "category",
@@ -34,7 +37,6 @@ FACTOR_OF = {
     "launch_month_level": "launch_month",
     "duration_level": "duration_band",
     "log_goal_usd": "goal",
-    "duration_days": "duration",
 }
 
 
@@ -56,30 +58,29 @@ def launch_features(staged: DataFrame) -> DataFrame:
         F.when(days.isNull(), F.lit("unknown")).otherwise(duration_bucket(days)).alias("duration_level"),
         F.coalesce(F.log1p(F.greatest(goal, F.lit(0.0))), F.lit(0.0)).alias("log_goal_usd"),
         goal.isNull().cast("double").alias("goal_missing"),
-        F.coalesce(F.least(F.greatest(days, F.lit(-30)), F.lit(365)).cast("double"), F.lit(0.0)).alias("duration_days"),
+        F.coalesce(days.cast("double"), F.lit(0.0)).alias("duration_days"),
         days.isNull().cast("double").alias("duration_missing"),
         F.col("is_successful").cast("double").alias("label"),
     )
 
 
-def success_pipeline(reg_param: float = 0.01) -> Pipeline:
-    idx = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep", stringOrderType="frequencyDesc")
-        for c in CATEGORICAL
-    ]
+def success_pipeline(reg_param: float = 0.01, numeric: Sequence[str] = NUMERIC) -> Pipeline:
+    idx = StringIndexer(
+        inputCols=CATEGORICAL, outputCols=[f"{c}_idx" for c in CATEGORICAL], handleInvalid="keep", stringOrderType="frequencyDesc"
+    )
     ohe = OneHotEncoder(
         inputCols=[f"{c}_idx" for c in CATEGORICAL], outputCols=[f"{c}_vec" for c in CATEGORICAL], dropLast=False,
         handleInvalid="keep",
     )
-    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + NUMERIC, outputCol="features")
+    assembler = VectorAssembler(inputCols=[f"{c}_vec" for c in CATEGORICAL] + [*numeric], outputCol="features")
     lr = LogisticRegression(featuresCol="features", labelCol="label", regParam=reg_param, maxIter=100)
-    return Pipeline(stages=[*idx, ohe, assembler, lr])
+    return Pipeline(stages=[idx, ohe, assembler, lr])
 
 
 def prepared(rows: DataFrame, id_col: str = "campaign_id") -> DataFrame:
     """Feature rows (with id and, when known, the label), checkpointed to the shared folder.
 
-    Fitting makes several passes (one per indexer, then the optimiser's) and
+    Fitting makes several passes (the indexer's, then the optimiser's) and
     the same rows are scored and counted afterwards; the checkpoint cuts the
     lineage so the scan, dedup and staging run once.
     """
@@ -88,13 +89,15 @@ def prepared(rows: DataFrame, id_col: str = "campaign_id") -> DataFrame:
     return feats.select(*keep).checkpoint()
 
 
-def fit_success_model(train: DataFrame, model_path: str, reg_param: float = 0.01) -> PipelineModel:
+def fit_success_model(
+    train: DataFrame, model_path: str, reg_param: float = 0.01, numeric: Sequence[str] = NUMERIC
+) -> PipelineModel:
     """Fit the pipeline on prepared feature rows, save it to ``model_path`` and return the saved model.
 
     Scoring uses the model as reloaded: it carries no training summary, which
     would tie the model to the session that trained it.
     """
-    fitted = success_pipeline(reg_param).fit(train)
+    fitted = success_pipeline(reg_param, numeric).fit(train)
     fitted.write().overwrite().save(model_path)
     return PipelineModel.load(model_path)
 
@@ -174,23 +177,23 @@ def success_factor_effects(spark: SparkSession, staged: DataFrame, model_path: s
     """Each factor level's effect on the log-odds of success, holding the other factors fixed.
 
     One logistic regression over all factors; a categorical level's
-    coefficient is reported against its factor's most common level, and a
-    number's per unit (log-dollar of goal, day of length).  Level counts and
+    coefficient is reported against its factor's most common level, and the
+    goal's per log-dollar.  Level counts and
     raw success rates come from one grouped aggregate over (factor, level)
     pairs of the staged rows, combined map-side before the shuffle.
     """
     feats = prepared(staged)
-    model = fit_success_model(feats, model_path)
+    model = fit_success_model(feats, model_path, numeric=EFFECT_NUMERIC)
     coefs = model.stages[-1].coefficients.toArray()
     index = feature_index(model.transform(feats))
     entries = []
     for i, c in enumerate(CATEGORICAL):
-        labels = list(model.stages[i].labels)
+        labels = list(model.stages[0].labelsArray[i])
         base = coefs[index[(c, labels[0])]]
         for level in labels:
             coef = float(coefs[index[(c, level)]] - base)
             entries.append((FACTOR_OF[c], level, coef, math.exp(coef)))
-    for n in NUMERIC:
+    for n in EFFECT_NUMERIC:
         if n in FACTOR_OF:
             coef = float(coefs[index[(n, None)]])
             entries.append((FACTOR_OF[n], "per_unit", coef, math.exp(coef)))

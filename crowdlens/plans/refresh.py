@@ -4,7 +4,7 @@ A refresh lays its tables out under one root folder:
 
 ``lake/``                 the lake Parquet folder written by ingest
 ``raw/``                  the month-partitioned raw table
-``raw_merged/``           the raw table with the re-scrape feed merged in
+``raw_merged_0/``, ``raw_merged_1/``  the raw table with the re-scrape feeds merged in, newest and previous
 ``marts/<mart name>/``    each published mart
 
 Every table is replaced whole, so running again, or again after a stop at any
@@ -24,7 +24,8 @@ from crowdlens.plans.checks import mart_checks, staging_checks
 from crowdlens.plans.ingest import ingest_shards, load_raw_table
 from crowdlens.plans.marts import MART_BUILDERS, publish_marts
 from crowdlens.plans.staging import stage_campaigns
-from crowdlens.plans.updates import update_merge, write_merged_table
+from crowdlens.plans.updates import merge_updates, read_merged_table, update_merge, write_merged_table
+from crowdlens.sources.fs import completed_at
 from crowdlens.sources.tables import publish_view, read_raw_table
 
 STAGING_VIEW = "staging_campaigns"
@@ -44,8 +45,9 @@ class Layout:
         return f"{self.root}/raw"
 
     @property
-    def merged(self) -> str:
-        return f"{self.root}/raw_merged"
+    def merged(self) -> tuple[str, str]:
+        """Two places for the merged table: each refresh reads one and writes the other."""
+        return f"{self.root}/raw_merged_0", f"{self.root}/raw_merged_1"
 
     @property
     def marts(self) -> str:
@@ -118,9 +120,16 @@ def incremental_refresh(
 ) -> DataFrame:
     """Merge the feed into the loaded raw table, then restage, check and rebuild the marts.
 
-    The merged table is written beside the loaded one, so a rerun merges the
-    same inputs again and leaves the same tables.
+    Each refresh builds on the last merged table, so campaigns of earlier feeds
+    stay merged, until the raw table is loaded anew.  The result goes beside the
+    table it was built on, so a stopped run changes nothing, and merging the
+    same feed again leaves the same rows.
     """
-    raw = read_raw_table(spark, layout.raw)
-    merged = write_merged_table(spark, update_merge(raw, updates), layout.merged)
+    loaded = completed_at(spark, layout.raw)
+    last, target = sorted(layout.merged, key=lambda path: completed_at(spark, path), reverse=True)
+    if completed_at(spark, last) > loaded:
+        rows = merge_updates(read_merged_table(spark, last), updates)
+    else:
+        rows = update_merge(read_raw_table(spark, layout.raw), updates)
+    merged = write_merged_table(spark, rows, target)
     return checked_marts(spark, merged.drop("last_scraped_at"), layout, mode)

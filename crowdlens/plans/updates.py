@@ -24,8 +24,17 @@ SHARD_SNAPSHOT_TIME = dt.datetime(2023, 7, 1, tzinfo=dt.timezone.utc)
 
 
 def read_updates(spark: SparkSession, path: str) -> DataFrame:
-    """The feed with each row's 0-based arrival position in its file."""
-    return spark.read.parquet(path).select("*", F.col("_metadata.row_index").alias(ROW_POSITION))
+    """The feed with each row's 0-based arrival position, counted through its files in name order."""
+    feed = spark.read.parquet(path)
+    position = F.col("_metadata.row_index")
+    if len(feed.inputFiles()) < 2:
+        return feed.select("*", position.alias(ROW_POSITION))
+    rows = feed.select("*", position.alias("_row"), F.col("_metadata.file_path").alias("_file"))
+    earlier = Window.orderBy("_of").rowsBetween(Window.unboundedPreceding, -1)
+    files = rows.groupBy(F.col("_file").alias("_of")).agg(F.count(F.lit(1)).alias("_rows"))
+    starts = files.select("_of", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_start"))
+    placed = rows.join(starts, F.col("_file") == F.col("_of"))
+    return placed.select(*feed.columns, (F.col("_start") + F.col("_row")).alias(ROW_POSITION))
 
 
 def merge_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
@@ -62,10 +71,15 @@ def update_merge(raw: DataFrame, updates: DataFrame) -> DataFrame:
 MERGED_SCHEMA = T.StructType([*LOADED_SCHEMA.fields, T.StructField(LAST_SCRAPED, T.TimestampType(), True)])
 
 
+def read_merged_table(spark: SparkSession, path: str) -> DataFrame:
+    """The merged table at ``path``: the raw columns and ``last_scraped_at``."""
+    return spark.read.schema(MERGED_SCHEMA).parquet(path).select(*MERGED_COLUMNS)
+
+
 def write_merged_table(spark: SparkSession, merged: DataFrame, path: str) -> DataFrame:
     """Replace the month-partitioned merged table at ``path``; return it."""
     write_clustered_by_month(merged, path)
-    return spark.read.schema(MERGED_SCHEMA).parquet(path).select(*MERGED_COLUMNS)
+    return read_merged_table(spark, path)
 
 
 def state_transitions(lake: DataFrame, updates: DataFrame, snapshot_time: dt.datetime = SHARD_SNAPSHOT_TIME) -> DataFrame:

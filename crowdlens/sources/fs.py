@@ -18,6 +18,21 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [s.getPath().getName() for s in fs.listStatus(p)]
 
 
+def completed_at(spark: SparkSession, path: str) -> int:
+    """When the table at ``path`` was last written whole, in milliseconds; 0 if it never was.
+
+    A write that stopped half-way leaves no ``_SUCCESS`` mark, so its folder does not count as a table.
+    A source file, which has no such mark, counts from its own time.
+    """
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    mark = jvm.org.apache.hadoop.fs.Path(p, "_SUCCESS")
+    if fs.exists(mark):
+        return fs.getFileStatus(mark).getModificationTime()
+    return fs.getFileStatus(p).getModificationTime() if fs.exists(p) and fs.getFileStatus(p).isFile() else 0
+
+
 def numbered(spark: SparkSession, path: str, prefix: str) -> list[int]:
     """Numbers ``n`` of the child folders named ``<prefix>=n``, sorted."""
     pat = re.compile(rf"^{re.escape(prefix)}=(\d+)$")

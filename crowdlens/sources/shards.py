@@ -134,4 +134,5 @@ def union_by_name(frames: Sequence[DataFrame], leading: Sequence[str] = ()) -> D
 def shard_union(spark: SparkSession, paths: Sequence[str], leading: Sequence[str] = ()) -> DataFrame:
     """Every row of every present shard, tagged with its shard ordinal, file and row position."""
     shards = read_shards(spark, paths)
-    return union_by_name([tagged(s) for s in shards], leading)
+    rows = union_by_name([tagged(s) for s in shards], leading)
+    return rows.select(*[c for c in rows.columns if c not in ORDER_COLUMNS], *ORDER_COLUMNS)

@@ -51,14 +51,14 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 def write_clustered_by_month(df: DataFrame, path: str, observation: Observation | None = None) -> None:
     """Write ``df`` partitioned by launch month and ordered by category, then country.
 
-    Range partitioning on (month, category, country) spreads one large month over
-    several tasks while keeping each task's rows a contiguous, sorted slice, so
+    Range partitioning on (month, category, country, id) spreads one large month, or
+    one large country within it, over several tasks while keeping each task's rows a contiguous, sorted slice, so
     files in a month partition are clustered and no single task writes a month.
     ``observation``, when given, counts the written rows after the shuffle,
     where each row passes once (the range sampling pass reads the input again).
     """
     keys = [PARTITION_COLUMN, *CLUSTER_COLUMNS]
-    laid_out = df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in keys]).sortWithinPartitions(*keys)
+    laid_out = df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in [*keys, "id"]]).sortWithinPartitions(*keys)
     if observation is not None:
         laid_out = laid_out.observe(observation, F.count(F.lit(1)).alias("rows"))
     write_table(laid_out, path, partition_by=[PARTITION_COLUMN])

@@ -1,58 +1,22 @@
 """Count, per UTC day, the campaigns first seen in a final state, from the feed as a stream.
 
-For each id the stream keeps the earliest scrape in state 0 or 1 seen so far
-(``applyInPandasWithState``, keyed by id, with a few bytes of state per id)
-and emits it whenever it changes.  Rows arrive at most ten days after their
-scrape, so once the watermark (latest scrape minus ten days) passes an id's
-earliest final scrape, no earlier one can still come and the id's state is
-dropped.  Emitted rows go to a changelog table, one folder per micro-batch,
-overwritten on replay; the daily counts are an aggregate over that changelog,
-exact at any time and equal to the batch definition once the feed is in.
+Each micro-batch writes the earliest scrape in state 0 or 1 of each of its ids
+to its own folder of a changelog, overwritten on replay.  The daily counts take
+the earliest one per id over the changelog, so late rows count on their own day
+and no state is kept between batches.
 """
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from crowdlens.operators.dedup import keep_first
 from crowdlens.schema import FINAL_STATES
 from crowdlens.sources.fs import numbered
 
-LATENESS = "10 days"
 CHANGE = "changelog_batch"
-OUT_SCHEMA = "id long, scraped_us long, state long"
-STATE_SCHEMA = "scraped_us long, state long"
-
-
-def earliest_final(key: tuple, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Keep the earliest final scrape of one id; emit it when it improves."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    best = state.get if state.exists else None
-    improved = False
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        i = pdf["scraped_us"].idxmin()
-        cand = (int(pdf.at[i, "scraped_us"]), int(pdf.at[i, "state"]))
-        if best is None or cand[0] < best[0]:
-            best, improved = cand, True
-    if best is None:
-        return
-    if improved:
-        state.update(best)
-        yield pd.DataFrame({"id": [key[0]], "scraped_us": [best[0]], "state": [best[1]]})
-    watermark_ms = state.getCurrentWatermarkMs()
-    state.setTimeoutTimestamp(max(best[0] // 1000, watermark_ms + 1))
 
 
 def start_daily_final_states(
@@ -63,25 +27,16 @@ def start_daily_final_states(
     glob: str = "*.parquet",
     available_now: bool = True,
 ) -> StreamingQuery:
-    # Ship the state function with the job, so workers need not have this package installed.
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    """Start the stream over the feed files in ``updates_dir``, appending to the changelog."""
     schema = spark.read.option("pathGlobFilter", glob).parquet(updates_dir).schema
     feed = spark.readStream.option("pathGlobFilter", glob).schema(schema).parquet(updates_dir)
-    finals = (
-        feed.filter(F.col("state").isin(*FINAL_STATES))
-        .select("id", "state", "scraped_at")
-        .withWatermark("scraped_at", LATENESS)
-        .withColumn("scraped_us", F.unix_micros("scraped_at"))
-        .select("id", "scraped_us", "state", "scraped_at")
-    )
-    firsts = finals.groupBy("id").applyInPandasWithState(
-        earliest_final, OUT_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.EventTimeTimeout
-    )
+    finals = feed.filter(F.col("state").isin(*FINAL_STATES)).select("id", F.unix_micros("scraped_at").alias("scraped_us"), "state")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{changelog_path}/{CHANGE}={batch_id}")
+        first = batch.groupBy("id").agg(F.min(F.struct("scraped_us", "state")).alias("first"))
+        first.select("id", "first.*").write.mode("overwrite").parquet(f"{changelog_path}/{CHANGE}={batch_id}")
 
-    writer = firsts.writeStream.foreachBatch(on_batch).outputMode("update").option("checkpointLocation", checkpoint_path)
+    writer = finals.writeStream.foreachBatch(on_batch).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
     return writer.start()
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from crowdlens.plans.ingest import ingest_frame
-from crowdlens.schema import SOURCE_COLUMN_NAMES
+from crowdlens.schema import RAW_COLUMNS, SOURCE_COLUMN_NAMES
 from crowdlens.sources.shards import read_shards, tagged, union_by_name
 from crowdlens.sources.fs import numbered
 
@@ -26,13 +26,14 @@ BATCH_COLUMN = "arrival_batch"
 # contents are never read by the stream itself.
 FILE_LISTING_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
-# Output types of the streamed lake rows: integers as bigint, and the pledged
-# amount converted at the current rate as double, whichever file comes first.
-STREAM_TYPES = {"converted_pledged_amount": "double"}
+# Every batch is written with the same columns and types, whichever file comes first: the declared
+# ones, but for the converted pledge, which some shards hold as a fraction.
+STREAM_TYPES = {n: t.simpleString() for n, t in RAW_COLUMNS} | {"converted_pledged_amount": "double"}
+STREAM_SCHEMA = ", ".join(f"{n} {t}" for n, t in STREAM_TYPES.items())
 
 
 def _conform(df: DataFrame) -> DataFrame:
-    return df.select(*[F.col(c).cast(STREAM_TYPES[c]).alias(c) if c in STREAM_TYPES else F.col(c) for c in df.columns])
+    return df.select(*[(F.col(c) if c in df.columns else F.lit(None)).cast(t).alias(c) for c, t in STREAM_TYPES.items()])
 
 
 def kept_rows(spark: SparkSession, output_path: str, before_batch: int | None = None) -> DataFrame | None:
@@ -41,7 +42,7 @@ def kept_rows(spark: SparkSession, output_path: str, before_batch: int | None =
     if not batches:
         return None
     paths = [f"{output_path}/{BATCH_COLUMN}={b}" for b in batches]
-    return spark.read.option("basePath", output_path).parquet(*paths)
+    return spark.read.schema(f"{STREAM_SCHEMA}, {BATCH_COLUMN} int").option("basePath", output_path).parquet(*paths)
 
 
 def process_files(spark: SparkSession, paths: list[str], batch_id: int, output_path: str) -> None:

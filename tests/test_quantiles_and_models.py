@@ -55,7 +55,7 @@ def test_live_scores_rank_later_outcomes(spark, data_root):
 def test_factor_effects_cover_every_factor_and_favour_staff_picks(spark, sf001):
     effects = jobs.success_factor_effects(spark, sf001).cache()
     factors = {r.factor for r in effects.select("factor").distinct().collect()}
-    assert {"category", "country", "staff_pick", "launch_month", "duration_band", "goal", "duration"} <= factors
+    assert factors == {"category", "country", "staff_pick", "launch_month", "duration_band", "goal"}  # length enters once
     pick = effects.filter((F.col("factor") == "staff_pick") & (F.col("level") == "true")).first()
     assert pick is not None and pick.coefficient > 0 and pick.odds_ratio > 1
     assert effects.filter(F.col("odds_ratio") <= 0).count() == 0
