@@ -30,6 +30,8 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 
 #: Strings whose values are remembered per Python worker and kind, at most twice this number.
 REMEMBERED = 120_000
+#: Pairs of tokens are dearer to judge anew than words, so more of them are kept.
+REMEMBERED_PAIRS = 400_000
 #: Longer pieces are encoded each time.
 REMEMBERED_CHARS = 64
 
@@ -49,8 +51,9 @@ class Memory(dict):
     When it is full, what is asked for again moves to a new generation and the rest is forgotten.
     """
 
-    def __init__(self, compute):
+    def __init__(self, compute, size: int = REMEMBERED):
         self.compute = compute
+        self.size = size
         self.older: dict = {}
 
     def __missing__(self, key):
@@ -58,7 +61,7 @@ class Memory(dict):
         if value is None:
             value = self.compute(key)
         if len(key) <= REMEMBERED_CHARS:
-            if len(self) >= REMEMBERED:
+            if len(self) >= self.size:
                 self.older = dict(self)
                 self.clear()
             self[key] = value
@@ -79,7 +82,7 @@ class BytePairs:
             self.automaton.add_word(token, len(token))
         self.automaton.make_automaton()
         self.shorter = Memory(self._shorter)
-        self.compatible = Memory(lambda pair: self.merged(pair[0] + pair[1]) == [*pair])
+        self.compatible = Memory(lambda pair: self.merged(pair[0] + pair[1]) == [*pair], REMEMBERED_PAIRS)
 
     def merged(self, text: str) -> list[str]:
         """Merge adjacent parts, lowest rank first, until none can be merged (for short texts)."""
