@@ -83,7 +83,7 @@ def fingerprint_edits(docs: DataFrame) -> DataFrame:
     the last; those few are matched across tasks afterwards.  A null text counts as empty.
     """
     sorted_docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
-    sorted_docs = sorted_docs.repartitionByRange("doc_id", "text").sortWithinPartitions("doc_id", "text")
+    sorted_docs = sorted_docs.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
     schema = f"doc_id long, {FIELDS}, part int, edge string, text string"
     width = len(FIELDS.split(", ")) + 1
 
