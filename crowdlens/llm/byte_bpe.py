@@ -15,7 +15,6 @@ import base64
 import re
 from array import array
 from functools import lru_cache
-from itertools import chain
 
 import ahocorasick
 import numpy as np
@@ -29,9 +28,9 @@ from crowdlens.llm.columns import add_columns
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Strings whose values are remembered per Python worker and kind, at most twice this number.
-REMEMBERED = 120_000
+REMEMBERED = 180_000
 #: Pairs of tokens are dearer to judge anew than words, so more of them are kept.
-REMEMBERED_PAIRS = 400_000
+REMEMBERED_PAIRS = 300_000
 #: Longer pieces are encoded each time.
 REMEMBERED_CHARS = 64
 
@@ -132,17 +131,13 @@ class BytePairs:
 
 
 class Encoder:
-    """Encodes and decodes texts by one rank file and split pattern."""
+    """Encodes texts by one rank file and split pattern."""
 
     def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT):
         self.pairs = BytePairs(ranks)
         self.pieces = regex.compile(pattern).findall
         self.by_piece = Memory(self._piece)
         self.by_word = Memory(lambda word: self._run(" " + word))
-        size = max(ranks.values()) + 1
-        self.bytes_of = [b""] * size
-        for token, rank in ranks.items():
-            self.bytes_of[rank] = token
 
     def _piece(self, piece: str) -> bytes:
         return array("i", map(self.pairs.ranks.__getitem__, self.pairs.encode(piece.encode().decode("latin-1")))).tobytes()
@@ -161,9 +156,6 @@ class Encoder:
         first, *words = text.split(" ")
         return self._run(first) + b"".join(map(self.by_word.__getitem__, words))
 
-    def decode(self, ids) -> bytes:
-        return b"".join(map(self.bytes_of.__getitem__, ids))
-
 
 @lru_cache(maxsize=2)
 def encoder(path: str, pattern: str = SPLIT) -> Encoder:
@@ -171,6 +163,24 @@ def encoder(path: str, pattern: str = SPLIT) -> Encoder:
     return Encoder(read_ranks(path), pattern)
 
 
+class Decoder:
+    """Turns token ids back into bytes; needs the tokens alone, not what encoding needs."""
+
+    def __init__(self, ranks: dict[bytes, int]):
+        self.bytes_of = [b""] * (max(ranks.values()) + 1)
+        for token, rank in ranks.items():
+            self.bytes_of[rank] = token
+
+    def decode(self, ids) -> bytes:
+        return b"".join(map(self.bytes_of.__getitem__, ids))
+
+
+@lru_cache(maxsize=2)
+def decoder(path: str) -> Decoder:
+    """The decoder of a rank file, made once per Python worker."""
+    return Decoder(read_ranks(path))
+
+
 def encode(df: DataFrame, ranks_path: str, text: str = "text", into: str = "token_ids", pattern: str = SPLIT) -> DataFrame:
     """Add the token ids of each whole text as an array of integers.
 
@@ -191,7 +201,7 @@ def decode(df: DataFrame, ranks_path: str, ids: str = "token_ids", into: str = "
     """Add the bytes that each array of token ids stands for; a null array has none."""
 
     def compute(column: pa.Array) -> list[pa.Array]:
-        of = encoder(ranks_path)
+        of = decoder(ranks_path)
         return [pa.array([of.decode(x.values.to_numpy().tolist()) if x.is_valid else b"" for x in column], pa.binary())]
 
     return add_columns(df, ids, f"`{into}` binary", compute)

@@ -45,7 +45,7 @@ def test_encoding_equals_the_library_and_decodes_to_the_text():
     for text in [*texts(3000), "a" * 20_000, "ab" * 9_000, " " * 9_000]:
         ids = memoryview(own.encode(text)).cast("i").tolist()
         assert ids == library.encode_ordinary(text)
-        assert own.decode(ids) == text.encode()
+        assert byte_bpe.decoder(path).decode(ids) == text.encode()
 
 
 def test_prefix_counts_equal_encoding_each_prefix():
