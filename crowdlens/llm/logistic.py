@@ -62,9 +62,20 @@ def calibrate(margins: np.ndarray, y: np.ndarray, importance: np.ndarray | None
     n1, n0 = y.sum(), len(y) - y.sum()
     target = np.where(y > 0, (n1 + 1) / (n1 + 2), 1 / (n0 + 2))
     start = np.append(np.ones(x.shape[1] - 1) / max(1, x.shape[1] - 1), 0.0)
+
+    def loss(a: np.ndarray) -> float:
+        z = x @ a
+        return share @ (np.logaddexp(0, z) - target * z) + 5e-3 * ((a - start) ** 2).sum()
+
     a = start.copy()
-    for _ in range(30):
+    for _ in range(50):
         p = sigmoid(x @ a)
         hessian = (x * (share * p * (1 - p))[:, None]).T @ x + 1e-2 * np.eye(len(a))
-        a -= np.linalg.solve(hessian, x.T @ (share * (p - target)) + 1e-2 * (a - start))
+        step = np.linalg.solve(hessian, x.T @ (share * (p - target)) + 1e-2 * (a - start))
+        # Far out on the curve a full step overshoots, up to the wrong sign; shorten it until it helps.
+        while loss(a - step) > loss(a) and np.abs(step).max() > 1e-9:
+            step = step / 2
+        if np.abs(step).max() <= 1e-9:
+            break
+        a = a - step
     return a

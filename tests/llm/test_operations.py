@@ -8,11 +8,12 @@ import hashlib
 import random
 import re
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from crowdlens.llm import byte_bpe, fingerprints, jobs, mixing, near_duplicates, personal_data, quality_rules, repeated_passages, sharding, token_counts
+from crowdlens.llm import byte_bpe, fingerprints, jobs, logistic, mixing, near_duplicates, personal_data, quality_rules, repeated_passages, sharding, token_counts
 from crowdlens.llm.words import blocks
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -61,6 +62,17 @@ def test_prefix_counts_equal_encoding_each_prefix():
         assert n == count(special) and count(special[:fits]) <= 4
 
 
+@pytest.mark.parametrize("spread", [0.1, 3.0, 12.0, 60.0])
+def test_calibration_keeps_the_order_of_clearly_split_scores(spread):
+    r = np.random.default_rng(5)
+    y = (np.arange(500) % 8 > 0).astype(float)
+    margins = np.column_stack([(2 * y - 1) * spread + r.normal(0, spread / 5, 500) for _ in range(2)])
+    scales = logistic.calibrate(margins, y, np.where(y > 0, 8.0, 1.0))
+    chance = logistic.sigmoid(np.column_stack([margins, np.ones(500)]) @ scales)
+    assert np.abs(scales).max() < 1000
+    assert ((chance >= 0.5) == (y > 0)).all()
+
+
 def test_quality_counts_equal_a_plain_count():
     rows = [*texts(300), "a a a a a a", "x\n\n x\nx\nx\n", "b c d e f b c d e f"]
     got = [n for b in blocks(pa.array(rows)) for n in zip(b.n_words, quality_rules.repeated_lines(b), quality_rules.repeated_words(b))]
