@@ -4,9 +4,11 @@ A split pattern cuts a text into pieces, and each piece is encoded alone.  Mergi
 rank takes time that grows with the square of a piece's length.  Here an Aho-Corasick
 automaton finds the longest token at every byte, and the encoder takes the longest one that is
 compatible with the token before it: two adjacent tokens are compatible if merging their joined
-bytes gives just these two.  A sequence whose neighbours are all compatible is the one that
-merging gives, so the encoder steps back when no token fits.  Bytes are held as Latin-1 text,
-one character per byte, since the automaton works on text.
+bytes gives just these two.  This is told by undoing the merges on both sides of their border,
+the latest first, and asking each time whether a merge across it would have come earlier.  A
+sequence whose neighbours are all compatible is the one that merging gives, so the encoder steps
+back when no token fits.  Bytes are held as Latin-1 text, one character per byte, since the
+automaton works on text.
 """
 
 from __future__ import annotations
@@ -28,9 +30,9 @@ from crowdlens.llm.columns import add_columns
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Strings whose values are remembered per Python worker and kind, at most twice this number.
-REMEMBERED = 180_000
-#: Pairs of tokens are dearer to judge anew than words, so more of them are kept.
-REMEMBERED_PAIRS = 300_000
+REMEMBERED = 120_000
+#: A rank after all merges.
+NEVER = 1 << 60
 #: Longer pieces are encoded each time.
 REMEMBERED_CHARS = 64
 
@@ -50,9 +52,8 @@ class Memory(dict):
     When it is full, what is asked for again moves to a new generation and the rest is forgotten.
     """
 
-    def __init__(self, compute, size: int = REMEMBERED):
+    def __init__(self, compute):
         self.compute = compute
-        self.size = size
         self.older: dict = {}
 
     def __missing__(self, key):
@@ -60,12 +61,16 @@ class Memory(dict):
         if value is None:
             value = self.compute(key)
         if len(key) <= REMEMBERED_CHARS:
-            if len(self) >= self.size:
+            if len(self) >= REMEMBERED:
                 self.older = dict(self)
                 self.clear()
             self[key] = value
         return value
 
+    def forget(self) -> None:
+        self.clear()
+        self.older = {}
+
 
 class BytePairs:
     """The merges of one vocabulary, on Latin-1 text.
@@ -81,18 +86,42 @@ class BytePairs:
             self.automaton.add_word(token, len(token))
         self.automaton.make_automaton()
         self.shorter = Memory(self._shorter)
-        self.compatible = Memory(lambda pair: self.merged(pair[0] + pair[1]) == [*pair], REMEMBERED_PAIRS)
+        self.halves = Memory(self._halves)
+        self.compatible = Memory(self._compatible)
 
-    def merged(self, text: str) -> list[str]:
-        """Merge adjacent parts, lowest rank first, until none can be merged (for short texts)."""
+    def merged(self, text: str, below: int = NEVER) -> list[str]:
+        """Merge adjacent parts, lowest rank first, by all merges of a rank under ``below`` (for short texts)."""
         parts = list(text)
         while len(parts) > 1:
-            rank, i = min((self.ranks.get(a + b, 1 << 60), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
-            if rank == 1 << 60:
+            rank, i = min((self.ranks.get(a + b, NEVER), i) for i, (a, b) in enumerate(zip(parts, parts[1:])))
+            if rank >= below:
                 break
             parts[i : i + 2] = [parts[i] + parts[i + 1]]
         return parts
 
+    def _halves(self, token: str) -> tuple[str, ...]:
+        """The two parts that a token's last merge joins; none if merging never makes the token."""
+        parts = self.merged(token, self.ranks[token])
+        return tuple(parts) if len(parts) == 2 else ()
+
+    def _compatible(self, pair: tuple[str, str]) -> bool:
+        left, right = pair
+        ranks, before = self.ranks, NEVER
+        while ranks.get(left + right, NEVER) >= before:
+            made_left = ranks[left] if len(left) > 1 else -1
+            made_right = ranks[right] if len(right) > 1 else -1
+            if made_left == made_right == -1:
+                return True
+            # Of equal merges the left one comes first, so the right one is undone first.
+            halves = self.halves[left if made_left > made_right else right]
+            if not halves:
+                return False
+            if made_left > made_right:
+                left, before = halves[1], made_left
+            else:
+                right, before = halves[0], made_right + 1
+        return False
+
     def _shorter(self, token: str) -> str:
         """The next shorter token that ``token`` starts with; empty if there is none."""
         return next((token[:n] for n in range(len(token) - 1, 0, -1) if token[:n] in self.ranks), "")
@@ -143,7 +172,10 @@ class Encoder:
         return array("i", map(self.pairs.ranks.__getitem__, self.pairs.encode(piece.encode().decode("latin-1")))).tobytes()
 
     def _run(self, text: str) -> bytes:
-        return b"".join(map(self.by_piece.__getitem__, self.pieces(text)))
+        pieces = self.pieces(text)
+        if len(pieces) == 1:  # remembered as a word already
+            return self._piece(text)
+        return b"".join(map(self.by_piece.__getitem__, pieces))
 
     def encode(self, text: str) -> bytes:
         """The ids of a whole text, as 32-bit integers one after another.
@@ -156,6 +188,11 @@ class Encoder:
         first, *words = text.split(" ")
         return self._run(first) + b"".join(map(self.by_word.__getitem__, words))
 
+    def forget(self) -> None:
+        """Give back the memory of words, tokens and pairs; the vocabulary stays."""
+        for memory in (self.by_word, self.by_piece, self.pairs.compatible, self.pairs.halves, self.pairs.shorter):
+            memory.forget()
+
 
 @lru_cache(maxsize=2)
 def encoder(path: str, pattern: str = SPLIT) -> Encoder:
@@ -194,7 +231,7 @@ def encode(df: DataFrame, ranks_path: str, text: str = "text", into: str = "toke
         offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
         return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))]
 
-    return add_columns(df, text, f"`{into}` array<int>", compute)
+    return add_columns(df, text, f"`{into}` array<int>", compute, lambda: encoder(ranks_path, pattern).forget())
 
 
 def decode(df: DataFrame, ranks_path: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:

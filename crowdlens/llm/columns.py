@@ -25,23 +25,31 @@ def without(df: DataFrame, names: list[str]) -> DataFrame:
     return df.select(*[f"`{c}`" for c in df.columns if c.lower() not in taken])
 
 
-def add_columns(df: DataFrame, source: str | Sequence[str], ddl: str, compute: Callable[..., list[pa.Array]]) -> DataFrame:
+def add_columns(df: DataFrame, source: str | Sequence[str], ddl: str, compute: Callable[..., list[pa.Array]], done: Callable[[], None] = lambda: None) -> DataFrame:
     """Append the columns of ``ddl``, which ``compute`` makes from the source columns, batch by batch.
 
     A source column that ``df`` lacks is null.  A column of ``df`` that already has one of the
-    new names is replaced.
+    new names is replaced.  Python workers outlive their tasks, so ``done`` is called at the end
+    of each partition to let go of what ``compute`` has gathered.
     """
     sources = [source] if isinstance(source, str) else source
     rest = without(df, [f.name for f in T._parse_datatype_string(ddl)])
     width = len(rest.columns)
     present = {c.lower() for c in df.columns}
-    read = [(df[f"`{c}`"] if c.lower() in present else F.lit(None).cast("string")).alias(f"__{i}") for i, c in enumerate(sources)]
+    kept = {c.lower(): i for i, c in enumerate(rest.columns)}
+    sent = [c for c in sources if c.lower() not in kept]  # the others go to Python with the rest, not twice
+    read = [(df[f"`{c}`"] if c.lower() in present else F.lit(None).cast("string")).alias(f"__{i}") for i, c in enumerate(sent)]
+    places = [kept[c.lower()] if c.lower() in kept else width + sent.index(c) for c in sources]
     schema = T.StructType([*rest.schema.fields, *T._parse_datatype_string(ddl)])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch):
-                made = compute(*part.columns[width:])
-                yield pa.RecordBatch.from_arrays([*part.columns[:width], *made], names=schema.names)
+        try:
+            for batch in batches:
+                for part in slices(batch):
+                    made = compute(*[part.column(i) for i in places])
+                    yield pa.RecordBatch.from_arrays([*part.columns[:width], *made], names=schema.names)
+        finally:
+            done()
+            pa.default_memory_pool().release_unused()
 
     return df.select(*[df[f"`{c}`"] for c in rest.columns], *read).mapInArrow(run, schema)

@@ -43,7 +43,7 @@ def _powers(base: int, n: int) -> np.ndarray:
 
 
 class _Powers:
-    """Powers of the base and of its inverse, grown to the longest block seen."""
+    """Powers of the base and of its inverse, grown to the longest block seen that is not one long text."""
 
     up = _powers(_BASE, 1)
     down = _powers(_INVERSE, 1)
@@ -51,7 +51,7 @@ class _Powers:
     @classmethod
     def of(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(cls.up) < n:
-            if n > 4 * BLOCK_BYTES:  # a very long text: don't keep its tables
+            if n > BLOCK_BYTES + 1:  # a very long text: don't keep its tables
                 return _powers(_BASE, n), _powers(_INVERSE, n)
             cls.up, cls.down = _powers(_BASE, n), _powers(_INVERSE, n)
         return cls.up, cls.down

@@ -49,6 +49,16 @@ def test_encoding_equals_the_library_and_decodes_to_the_text():
         assert byte_bpe.decoder(path).decode(ids) == text.encode()
 
 
+def test_token_pairs_are_compatible_if_merging_leaves_them_apart():
+    pairs = byte_bpe.encoder(jobs.tokenizer_file("byte_bpe_multi_50k.tiktoken")).pairs
+    draw = random.Random(3)
+    tokens = list(pairs.ranks)
+    cases = [(draw.choice(tokens), draw.choice(tokens)) for _ in range(20_000)] + [(t, t) for t in tokens[:5_000]]
+    cut = [(t[:n], t[n:]) for t in draw.sample(tokens, 5_000) for n in range(1, len(t))]
+    cases += [(a, b) for a, b in cut if a in pairs.ranks and b in pairs.ranks]
+    assert [pairs.compatible[c] for c in cases] == [pairs.merged(a + b) == [a, b] for a, b in cases]
+
+
 def test_prefix_counts_equal_encoding_each_prefix():
     from tokenizers import Tokenizer
 
