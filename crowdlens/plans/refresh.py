@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crowdlens.operators.quality import REPORT_COLUMNS
@@ -24,7 +25,7 @@ from crowdlens.plans.checks import mart_checks, staging_checks
 from crowdlens.plans.ingest import ingest_shards, load_raw_table
 from crowdlens.plans.marts import MART_BUILDERS, publish_marts
 from crowdlens.plans.staging import stage_campaigns
-from crowdlens.plans.updates import merge_updates, read_merged_table, update_merge, write_merged_table
+from crowdlens.plans.updates import LAST_SCRAPED, merge_updates, read_merged_table, untouched, write_merged_table
 from crowdlens.sources.fs import completed_at
 from crowdlens.sources.tables import publish_view, read_raw_table
 
@@ -121,15 +122,19 @@ def incremental_refresh(
     """Merge the feed into the loaded raw table, then restage, check and rebuild the marts.
 
     Each refresh builds on the last merged table, so campaigns of earlier feeds
-    stay merged, until the raw table is loaded anew.  The result goes beside the
+    stay merged.  When the raw table was loaded anew since, the scrapes that the
+    merged table holds are merged into it first.  The result goes beside the
     table it was built on, so a stopped run changes nothing, and merging the
     same feed again leaves the same rows.
     """
     loaded = completed_at(spark, layout.raw)
     last, target = sorted(layout.merged, key=lambda path: completed_at(spark, path), reverse=True)
-    if completed_at(spark, last) > loaded:
-        rows = merge_updates(read_merged_table(spark, last), updates)
+    merged_at = completed_at(spark, last)
+    if merged_at > loaded:
+        current = read_merged_table(spark, last)
     else:
-        rows = update_merge(read_raw_table(spark, layout.raw), updates)
-    merged = write_merged_table(spark, rows, target)
+        current = untouched(read_raw_table(spark, layout.raw))
+        if merged_at:
+            current = current.unionByName(read_merged_table(spark, last).filter(F.col(LAST_SCRAPED).isNotNull()))
+    merged = write_merged_table(spark, merge_updates(current, updates), target)
     return checked_marts(spark, merged.drop("last_scraped_at"), layout, mode)

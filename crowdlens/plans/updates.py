@@ -41,7 +41,7 @@ def merge_updates(current: DataFrame, updates: DataFrame) -> DataFrame:
     """Upsert ``updates`` into ``current``; per id the newest scrape wins.
 
     ``current`` has the merged columns (``last_scraped_at`` NULL for rows no
-    update has touched).  Current rows and conformed updates are unioned and
+    update has touched) and may hold several scrapes of an id.  Current rows and conformed updates are unioned and
     one row per id is kept: greatest ``last_scraped_at`` first, a current row
     before an update of the same time, so exact repeats and late, older scrapes
     change nothing.  One shuffle on id; NULL-id rows, never in the feed, stay.
@@ -64,8 +64,12 @@ def conform_feed(updates: DataFrame) -> DataFrame:
 
 def update_merge(raw: DataFrame, updates: DataFrame) -> DataFrame:
     """The raw table with the feed merged in, as ``merge_updates`` over untouched raw rows."""
-    current = raw.select(*LOADED_COLUMNS, F.lit(None).cast("timestamp").alias(LAST_SCRAPED))
-    return merge_updates(current, updates)
+    return merge_updates(untouched(raw), updates)
+
+
+def untouched(raw: DataFrame) -> DataFrame:
+    """Raw rows with the merged columns, as rows that no update has touched."""
+    return raw.select(*LOADED_COLUMNS, F.lit(None).cast("timestamp").alias(LAST_SCRAPED))
 
 
 MERGED_SCHEMA = T.StructType([*LOADED_SCHEMA.fields, T.StructField(LAST_SCRAPED, T.TimestampType(), True)])

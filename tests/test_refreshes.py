@@ -1,6 +1,7 @@
 """Refreshes over several days, unfinished tables and many shards."""
 
 import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -35,6 +36,21 @@ def test_two_feeds_in_turn_equal_both_at_once(spark, sf001, scratch):
     assert C.spark_rows(_current(spark, lay), cols) == want
 
 
+def test_earlier_feeds_stay_merged_when_the_raw_table_is_loaded_anew(spark, sf001, scratch):
+    for path in jobs.shard_paths(sf001):
+        shutil.copy(path, scratch)
+    lay = jobs.layout(spark, scratch)
+    feed = jobs.updates(spark, sf001)
+    first = F.col("row_position") < feed.count() // 2
+    feed.filter(first).drop("row_position").write.parquet(jobs.updates_path(scratch))
+    jobs.incremental_refresh(spark, scratch)
+    feed.filter(~first).drop("row_position").write.mode("overwrite").parquet(jobs.updates_path(scratch))
+    jobs.update_merge(spark, scratch)
+    jobs.incremental_refresh(spark, scratch)
+    at_once = updates.update_merge(tables.read_raw_table(spark, lay.raw), feed)
+    assert C.spark_rows(_current(spark, lay), at_once.columns) == C.spark_rows(at_once, at_once.columns)
+
+
 def test_report_mode_builds_the_marts_though_checks_fail(spark, sf001, scratch):
     report = refresh.validated_refresh(spark, jobs.shard_paths(sf001), refresh.Layout(scratch), mode="report")
     assert report.count() == 16
