@@ -20,9 +20,19 @@ _LOCAL = frozenset("abcdefghijklmnopqrstuvwxyzABCDEFGHIJKLMNOPQRSTUVWXYZ01234567
 _IP = re.compile(r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}")
 _CARD = re.compile(r"[0-9](?:[\x20-]?[0-9])++")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-_IBAN = re.compile(r"\b[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?\b")
+#: Looks ahead only, so that a match which takes in the beginning of the next account doesn't hide it.
+_IBAN = re.compile(r"\b(?=([A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]{4}){2,7}(?:\x20?[A-Z0-9]{1,3})?)\b)")
 _NATIONAL = re.compile(r"\b(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}\b")
 
+#: Characters of an account number, by country.
+_IBAN_COUNTRIES = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG", 25: "LY PT ST",
+    26: "IS TR", 27: "BI DJ FR GR IT MC MR SM", 28: "AL AZ BY CY DO GT HN HU LB NI PL SV", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+IBAN_LENGTHS = {country: n for n, countries in _IBAN_COUNTRIES.items() for country in countries.split()}
+
 #: Words near a span that speak for its kind, or for a number that is no personal data.
 _NEAR = re.compile(r"\b(?:iban|account|konto|compte|cuenta|bank|ssn|social|security|identity|passport|tax)\b", re.I)
 _AGAINST = re.compile(r"\b(?:order|invoice|isbn|part|serial|version|model|ticket)\b", re.I)
@@ -40,6 +50,26 @@ def mod_97(account: str) -> bool:
     return int("".join(str(int(c, 36)) for c in account[4:] + account[:4])) % 97 == 1
 
 
+def _accounts(text: str) -> Iterator[tuple[int, int]]:
+    """Account numbers from the left that pass their check.
+
+    Words and numbers that follow can look like further groups of the number, so it is first
+    taken to end at its country's length, and only then where the groups end.
+    """
+    free = 0
+    for m in _IBAN.finditer(text):
+        start, end = m.span(1)
+        if start < free:
+            continue
+        places = [i for i in range(start, end) if text[i] != " "]
+        own = places[: IBAN_LENGTHS.get(text[start : start + 2], 0)][-1:]
+        for stop in [i + 1 for i in own if i + 1 == end or text[i + 1] == " "] + [end]:
+            if mod_97(text[start:stop].replace(" ", "")):
+                free = stop
+                yield start, stop
+                break
+
+
 def _emails(text: str) -> Iterator[tuple[int, int]]:
     """Addresses from the left; each ``@`` is looked at once, so long runs of letters cost nothing extra."""
     free, at = 0, text.find("@")
@@ -75,13 +105,11 @@ def find(text: str, least_score: float = 0.5) -> list[tuple[int, str, int]]:
     for m in _PHONE.finditer(text):
         if 10 <= len(_digits(m[0])) <= 15:
             found.append((m.start(), 3, m.end()))
-    for kind, pattern, score in ((4, _IBAN, 0.7), (5, _NATIONAL, 0.4)):
-        for m in pattern.finditer(text):
-            if kind == 4 and not mod_97(m[0].replace(" ", "")):
-                continue
-            near = text[max(0, m.start() - NEAR_CHARS) : m.end() + NEAR_CHARS]
+    for kind, spans, score in ((4, _accounts(text), 0.7), (5, (m.span() for m in _NATIONAL.finditer(text)), 0.4)):
+        for start, end in spans:
+            near = text[max(0, start - NEAR_CHARS) : end + NEAR_CHARS]
             if score + 0.3 * bool(_NEAR.search(near)) - 0.3 * bool(_AGAINST.search(near)) >= least_score:
-                found.append((m.start(), kind, m.end()))
+                found.append((start, kind, end))
     return [(start, KINDS[kind], end) for start, kind, end in sorted(found)]
 
 

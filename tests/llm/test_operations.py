@@ -141,6 +141,15 @@ def test_personal_data_is_found_and_masked():
     assert personal_data.find("a" * 200_000 + "1" * 200_000) == []
 
 
+@pytest.mark.parametrize("after", ["", " BIC", " BANK", " SWIFT", " 1234", " 12", " GB82 WEST 1234 5698 7654 32", ", BIC"])
+@pytest.mark.parametrize("account", ["AT61 1904 3002 3457 3201", "AT611904300234573201", "BE68 5390 0754 7034", "SE45 5000 0000 0583 9825 7466", "NO93 8601 1117 947"])
+def test_accounts_end_at_their_own_length(account, after):
+    # Example numbers from the public description of the format, not real accounts.
+    found = personal_data.find(f"to {account}{after} now")
+    assert (3, "iban", 3 + len(account)) in found
+    assert sum(kind == "iban" for _, kind, _ in found) == 1 + after.startswith(" GB82")
+
+
 def test_fingerprints_estimate_weighted_likeness_and_follow_the_order(docs):
     r = random.Random(5)
     for trial in range(5):
