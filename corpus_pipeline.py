@@ -42,8 +42,8 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Bring the sources to their target weights, repeating documents of small ones up to three times."""
-    return _measured(mixing.mix(docs))
+    """Bring the sources to their target weights by whole documents, repeating those of small ones up to three times."""
+    return _measured(mixing.mix(docs, whole=True))
 
 
 def to_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -81,12 +81,13 @@ def schedule(df: DataFrame, key: str = "doc_id", text: str = "text", source: str
     return rows.select(key, "source", "size", "source_size", "target", finish.alias("finish"), taken.cast("long").alias("taken"))
 
 
-def mix(df: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", weights=cyclic_weights, max_repeats: int = 3, seed: int = 0) -> DataFrame:
+def mix(df: DataFrame, key: str = "doc_id", text: str = "text", source: str = "source", weights=cyclic_weights, max_repeats: int = 3, seed: int = 0, whole: bool = False) -> DataFrame:
     """The mix itself: rows of ``df`` in the order of their virtual finish times, up to the budget.
 
     A row comes as often as its source's queue reaches it.  The one document per source at which
-    the target is met is cut after its last word taken.  ``key`` must name a row; rows without a
-    word, or with a null key, are not part of a mix.
+    the target is met is cut after its last word taken; with ``whole`` it is served to its end, and
+    the source exceeds its target by less than that document.  ``key`` must name a row; rows without
+    a word, or with a null key, are not part of a mix.
     """
     plan = schedule(df, key, text, source, weights, max_repeats, seed).filter("taken > 0")
     plan = plan.select(F.col(key).alias("__key"), "size", "taken", "finish", "source_size", "target")
@@ -94,7 +95,8 @@ def mix(df: DataFrame, key: str = "doc_id", text: str = "text", source: str = "s
     plan = plan.select("__key", "size", "taken", "finish", "source_size", "target", turns)
     served = F.least(F.col("size"), F.col("taken") - F.col("size") * F.col("__turn"))
     time = F.col("finish") + F.col("__turn") * F.col("source_size") / F.col("target")
-    plan = plan.select("__key", served.alias("__served"), (served < F.col("size")).alias("__cut"), time.alias("__time"))
+    cut = F.lit(False) if whole else served < F.col("size")
+    plan = plan.select("__key", served.alias("__served"), cut.alias("__cut"), time.alias("__time"))
     words = F.split(F.col(f"`{text}`"), f"(?<=[^{SPACE}])(?=[{SPACE}])", F.col("__served").cast("int") + 1)
     shortened = F.when(F.col("__cut"), F.array_join(F.slice(words, F.lit(1), F.col("__served").cast("int")), "")).otherwise(F.col(f"`{text}`"))
     mixed = df.join(plan, F.col(f"`{key}`") == F.col("__key")).withColumn(text, shortened)

@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from crowdlens.llm import byte_bpe, fingerprints, jobs, logistic, mixing, near_duplicates, personal_data, quality_rules, repeated_passages, sharding, token_counts
 from crowdlens.llm.words import blocks
 
@@ -133,6 +134,17 @@ def test_the_mix_meets_its_targets_to_the_word(docs):
     assert sum(len(WORD.findall(r["text"])) for r in mixing.mix(docs).collect()) == sum(taken.values())
 
 
+def test_a_mix_of_whole_documents_misses_its_targets_by_less_than_one(spark, docs):
+    given = {r["doc_id"]: r["text"] for r in docs.collect()}
+    plan = {r["doc_id"]: r for r in mixing.schedule(docs).collect()}
+    target = {r["source"]: r["target"] for r in plan.values()}
+    mixed = corpus_pipeline.mix_sources(spark, docs, "").collect()
+    assert all(r["text"] == given[r["doc_id"]] for r in mixed)
+    for source in target:
+        sizes = [plan[r["doc_id"]]["size"] for r in mixed if r["source"] == source]
+        assert -1 <= sum(sizes) - target[source] < max(sizes)
+
+
 def test_personal_data_is_found_and_masked():
     text = "mail a.b@c.example or +1 (555) 010-9999, card 4111 1111 1111 1111, host 10.0.0.255 not 10.0.0.256; iban GB82 WEST 1234 5698 7654 32"
     kinds = [kind for _, kind, _ in personal_data.find(text)]
