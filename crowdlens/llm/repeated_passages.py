@@ -30,6 +30,8 @@ TABLE_BITS = 27
 PART_BYTES = 1 << 25
 #: Texts of fewer bytes can't hold a window.
 MIN_BYTES = 2 * WINDOW - 1
+#: What tells a row from others: ids can be shared by different texts.
+ROW = ["doc_id", "text_hash"]
 
 
 def probes(texts: pa.Array, part_bits: int) -> tuple[np.ndarray, np.ndarray]:
@@ -101,20 +103,20 @@ def windows_at_hits(b: Block, table: np.ndarray) -> tuple[np.ndarray, np.ndarray
 
 
 def repeated_windows(docs: DataFrame, table: np.ndarray) -> DataFrame:
-    """The windows (``doc_id``, first word ``at``) that an earlier document holds too."""
+    """The windows (``doc_id``, ``text_hash``, first word ``at``) that an earlier document holds too."""
     shared = docs.sparkSession.sparkContext.broadcast(table)
 
     def find(batches):
         for batch in chain.from_iterable(map(slices, batches)):
-            ids = batch.column(0).to_numpy()
-            for b in blocks(batch.column(1)):
+            ids, texts = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            for b in blocks(batch.column(2)):
                 at, h = windows_at_hits(b, shared.value)
                 row = b.row[at]
-                yield pa.RecordBatch.from_arrays([pa.array(ids[b.first + row]), pa.array(at - b.word_offsets[row], pa.int32()), pa.array(h.view(np.int64))], names=["doc_id", "at", "window"])
+                yield pa.RecordBatch.from_arrays([pa.array(ids[b.first + row]), pa.array(texts[b.first + row]), pa.array(at - b.word_offsets[row], pa.int32()), pa.array(h.view(np.int64))], names=["doc_id", "text_hash", "at", "window"])
 
-    found = docs.select("doc_id", "text").mapInArrow(find, "doc_id long, at int, window long")
+    found = docs.select("doc_id", "text_hash", "text").mapInArrow(find, "doc_id long, text_hash long, at int, window long")
     first = found.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    return found.join(first.select("window", "first"), "window").filter("doc_id > first").select("doc_id", "at")
+    return found.join(first.select("window", "first"), "window").filter("doc_id > first").select(*ROW, "at")
 
 
 def cut(b: Block, removed: np.ndarray) -> list[bytes]:
@@ -161,24 +163,24 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     the texts as they came.  A null text has no words; a row with a null id stays whole and
     removes nothing, and rows that share an id do not remove from each other.
     """
-    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64("text").alias("text_hash"), "text")
     long_enough = docs.filter((F.octet_length("text") >= MIN_BYTES) & F.col("doc_id").isNotNull())
-    keys = stored(long_enough.select("doc_id", F.octet_length("text").alias("size"), F.xxhash64("text").alias("a"), F.xxhash64(F.lit(1), "text").alias("b")), "text-keys")
+    keys = stored(long_enough.select(*ROW, F.octet_length("text").alias("size"), F.xxhash64(F.lit(1), "text").alias("b")), "text-keys")
     part_bits = min(20, max(3, int(keys.agg(F.sum("size")).first()[0] or 0) // PART_BYTES).bit_length())
 
     # Exact copies are known by their text's hash; only the first of them takes part in the search.
-    first = keys.groupBy("a", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    copies = stored(keys.join(first, ["a", "b"]).filter("doc_id > first").select("doc_id").distinct(), "copies")
+    first = keys.groupBy("text_hash", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
+    copies = stored(keys.join(first, ["text_hash", "b"]).filter("doc_id > first").select(*ROW).distinct(), "copies")
     copies_ = sendable(copies)
-    distinct = long_enough.join(copies_, "doc_id", "left_anti")
+    distinct = long_enough.join(copies_, ROW, "left_anti")
     found = repeated_windows(distinct, hit_anchors(distinct, part_bits))
-    repeats = stored(found.groupBy("doc_id").agg(F.collect_list("at").alias("repeats")), "repeats")
+    repeats = stored(found.groupBy(*ROW).agg(F.collect_list("at").alias("repeats")), "repeats")
 
-    touched = sendable(stored(repeats.select("doc_id"), "repeat-ids"))
+    touched = sendable(stored(repeats.select(*ROW), "repeat-ids"))
     none = F.array().cast("array<int>")
     parts = [
-        docs.join(copies_, "doc_id").withColumn("repeats", F.lit(None).cast("array<int>")),
-        docs.join(touched, "doc_id").join(repeats, "doc_id"),
-        docs.join(copies_, "doc_id", "left_anti").join(touched, "doc_id", "left_anti").withColumn("repeats", none),
+        docs.join(copies_, ROW).withColumn("repeats", F.lit(None).cast("array<int>")),
+        docs.join(touched, ROW).join(repeats, ROW),
+        docs.join(copies_, ROW, "left_anti").join(touched, ROW, "left_anti").withColumn("repeats", none),
     ]
     return _remaining(parts[0].unionByName(parts[1]).unionByName(parts[2]))

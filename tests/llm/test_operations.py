@@ -113,6 +113,13 @@ def test_repeated_passages_equal_a_plain_search(docs):
         assert r["kept_text"] == " ".join(w for i, w in enumerate(words) if i not in gone)
 
 
+def test_rows_that_share_an_id_lose_only_their_own_repeats(spark):
+    run = lambda name, n: " ".join(f"{name}{i}" for i in range(n))
+    rows = [(1, run("a", 80)), (2, run("a", 80)), (2, run("b", 70)), (3, run("c", 60) + " " + run("b", 60)), (3, run("d", 90))]
+    left = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["n_words"], r["n_removed"]) for r in left) == [(1, 80, 0), (2, 70, 0), (2, 80, 80), (3, 90, 0), (3, 120, 60)]
+
+
 def test_a_new_shard_takes_rows_only_into_itself(spark):
     rows = spark.range(3000).select("id", sharding.rendezvous_shard("id", [1, 1, 2]).alias("old"), sharding.rendezvous_shard("id", [1, 1, 2, 1]).alias("new"))
     found = sharding.number_slots(rows, "old", "id").collect()
