@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crowdlens.llm import byte_bpe, fingerprints, importance, mixing, near_duplicates, personal_data, quality_classifier, quality_rules, repeated_passages, sharding, token_counts
+from crowdlens.llm import byte_bpe, fingerprints, importance, mixing, near_duplicates, personal_data, quality_classifier, quality_rules, repeated_bytes, repeated_passages, sharding, token_counts
 
 #: Longest text, in tokens, that fits a model's context.
 CONTEXT_TOKENS = 1024
@@ -110,3 +110,9 @@ def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
 def target_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight and score of every document by how much it looks like the benchmark, and the rank of those drawn."""
     return importance.draw(_table(spark, data_dir, "documents"), _table(spark, data_dir, "benchmark"))
+
+
+def repeated_bytes_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many bytes of every document repeat earlier text, and a digest of the bytes left."""
+    left = repeated_bytes.remove_repeats(_table(spark, data_dir, "documents"))
+    return left.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
