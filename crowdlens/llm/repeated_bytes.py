@@ -1,6 +1,6 @@
 """Removing strings that repeat earlier text byte for byte, by longest-previous-factor arrays.
 
-A window is a string of 100 bytes.  A window's anchor is the smallest hash among its runs of 32
+A window is a string of 100 bytes.  A window's anchor is the smallest hash among its runs of 48
 bytes, so equal windows have equal anchors wherever they stand.  Neighbouring windows mostly share
 their anchor, and are sent on as one segment.  Segments with the same anchor meet in one task,
 which sorts their suffixes: in suffix order, the nearest smaller positions before and after a
@@ -8,9 +8,9 @@ suffix hold its longest match with anything earlier.  Where that reaches 100 byt
 is a repeat, and the first of all equal windows is never one.
 
 Three things keep this small.  Anchors that occur once in all texts are told by a table of bits and
-never sent.  In a very large corpus the table fills up, and up to four bytes are sent for each byte
-of text, whatever its size.  Of equal segments in one slice of the documents only the first is compared,
-since the others are repeats in any case.  And anchors that stand in very many places, such as those in a
+never sent.  In a very large corpus the table fills up, and up to five bytes are sent for each byte
+of text, whatever its size.  Of equal segments only the first is sorted, since the others are repeats
+in any case; most of those are told before anything is sent.  And anchors that stand in very many places, such as those in a
 common line with ever new text around it, are replaced by a hash of each whole window.
 """
 
@@ -26,10 +26,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.llm.columns import SLICE_BYTES, slices
-from crowdlens.llm.shared import sendable, stored
+from crowdlens.llm.shared import join_hot, sendable, stored
 from crowdlens.llm.words import mix
 
-WINDOW, RUN = 100, 32
+WINDOW, RUN = 100, 48
 RUNS = WINDOW - RUN + 1  #: runs in a window
 #: Windows hashed at once.
 STRETCH = 1 << 18
@@ -43,6 +43,8 @@ FEWEST_BITS, MOST_BITS = 20, 28
 COMMON, MOST_COMMON = 512, 100_000
 #: A slice sends an anchor once more for so many places.
 PLACES = 64
+#: Bytes of segments that a task remembers, to tell repeats before sending them.
+HELD_BYTES = 1 << 25
 #: What tells a document from others: ids can be shared by different texts.
 ROW = ["doc_id", "text_hash"]
 
@@ -97,10 +99,10 @@ def anchors(part: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return runs, np.where(inside, extreme(runs, RUNS, np.minimum), np.uint64(0))
 
 
-def chosen_runs(runs: np.ndarray, anchor: np.ndarray) -> np.ndarray:
-    """The hashes of the runs that are the anchor of some window, once for each place."""
+def is_chosen(runs: np.ndarray, anchor: np.ndarray) -> np.ndarray:
+    """Which runs are the anchor of some window."""
     edge = np.zeros(RUNS - 1, np.uint64)
-    return runs[runs == extreme(np.concatenate([edge, anchor, edge]), RUNS, np.maximum)]
+    return runs == extreme(np.concatenate([edge, anchor, edge]), RUNS, np.maximum)
 
 
 def repeated_anchors(docs: DataFrame, part_bits: int, table_bits: int, common: int) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +114,7 @@ def repeated_anchors(docs: DataFrame, part_bits: int, table_bits: int, common: i
 
     def send(batches):
         for batch in chain.from_iterable(map(slices, batches)):
-            found = [np.zeros(0, np.uint64), *(chosen_runs(*anchors(part, inside)) for part, inside, _, _ in stretches(batch.column(0)))]
+            found = [np.zeros(0, np.uint64), *(runs[is_chosen(runs, anchor)] for runs, anchor in (anchors(part, inside) for part, inside, _, _ in stretches(batch.column(0))))]
             value, n = np.unique(np.concatenate(found) >> np.uint64(32), return_counts=True)
             value, n = np.repeat(value, 1 + n // PLACES), np.repeat(n, 1 + n // PLACES)
             part = (value >> np.uint64(low)).astype(np.int64)
@@ -144,25 +146,35 @@ def repeated_anchors(docs: DataFrame, part_bits: int, table_bits: int, common: i
     return table.ravel(), np.array(sorted(often), np.uint64)
 
 
-def segments(texts: pa.Array, table: np.ndarray, common: np.ndarray) -> Iterator[tuple[int, int, int, int, bytes]]:
-    """The windows of each text whose anchors stand in several places: (text, first window, windows, anchor, bytes)."""
+def segments(texts: pa.Array, table: np.ndarray, common: np.ndarray) -> Iterator[tuple[int, int, int, int, bool, bytes]]:
+    """The windows of each text whose anchors stand in several places.
+
+    Gives the text, the first window and how many there are, the anchor, whether it may stand
+    twice in the segment, and the bytes.
+    """
     shift = np.uint64(64 - (len(table) * 8).bit_length() + 1)
     for part, inside, starts, at in stretches(texts):
-        _, anchor = anchors(part, inside)
+        runs, anchor = anchors(part, inside)
         place = (anchor >> shift).astype(np.int64)
         wanted = inside & ((table[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1).astype(bool)
+        smallest = anchor.copy() if len(common) else anchor
         if len(common) and wanted.any():
             short = anchor >> np.uint64(32)
             often = wanted & (common[np.minimum(np.searchsorted(common, short), len(common) - 1)] == short)
             anchor[often] = hashes(part, WINDOW)[often]
+        chosen = np.flatnonzero(is_chosen(runs, smallest))
+        again = np.zeros(len(runs) + 1, np.int64)
+        again[chosen[1:][runs[chosen[1:]] == runs[chosen[:-1]]] + 1] = 1
+        again = np.cumsum(again)
         first = np.flatnonzero(wanted & np.concatenate([[True], (anchor[1:] != anchor[:-1]) | ~wanted[:-1]]))
         last = np.flatnonzero(wanted & np.concatenate([(anchor[1:] != anchor[:-1]) | ~wanted[1:], [True]])) + 1
         row = np.searchsorted(starts, first + at, "right") - 1
         data = part.tobytes()
-        for r, i, end, a, start in zip(row.tolist(), first.tolist(), last.tolist(), anchor[first].view(np.int64).tolist(), (first + at - starts[row]).tolist()):
+        twice = again[last + RUNS - 1] > again[first + 1]
+        for r, i, end, a, two, start in zip(row.tolist(), first.tolist(), last.tolist(), anchor[first].view(np.int64).tolist(), twice.tolist(), (first + at - starts[row]).tolist()):
             for j in range(i, end, SEGMENT):
                 n = min(SEGMENT, end - j)
-                yield r, start + j - i, n, a, data[j : j + n + WINDOW - 1]
+                yield r, start + j - i, n, a, two, data[j : j + n + WINDOW - 1]
 
 
 def suffix_ranks(data: np.ndarray, size: int) -> np.ndarray:
@@ -212,33 +224,49 @@ _FOUND = "doc_id long, text_hash long, at int, n int"
 def repeated_windows(docs: DataFrame, table: np.ndarray, common: np.ndarray) -> DataFrame:
     """The windows that stand earlier too, as rows of ``n`` neighbours from byte ``at`` of a document on."""
     shared = docs.sparkSession.sparkContext.broadcast((table, common))
+    sent = pa.schema([("doc_id", pa.int64()), ("text_hash", pa.int64()), ("at", pa.int32()), ("n", pa.int32()), ("anchor", pa.int64()), ("twice", pa.bool_()), ("data", pa.binary())])
 
     def cut(batches):
+        firsts: dict[bytes, tuple[int, int, int]] = {}  # the first place of each segment seen by this task
+        held = 0
         for batch in chain.from_iterable(map(slices, batches)):
-            batch = batch.sort_by([("doc_id", "ascending"), ("text_hash", "ascending")])
-            ids, hashes_ = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            seen: dict[bytes, tuple[int, int, int]] = {}
-            rows = []
-            for r, at, n, anchor, data in segments(batch.column(2), *shared.value):
-                place = int(ids[r]), int(hashes_[r]), at
-                first = seen.setdefault(data, place)
-                if first is place:
-                    rows.append((r, at, n, anchor, data))
+            ids, versions = batch.column(0).to_pylist(), batch.column(1).to_pylist()
+            rows: list[list] = []
+            for r, at, n, anchor, twice, data in segments(batch.column(2), *shared.value):
+                place = ids[r], versions[r], at
+                first = firsts.get(data)
+                if first is None or place < first:
+                    firsts[data] = place
+                    held += len(data)
+                    rows.append([*place, n, anchor, twice, data])
                 elif first != place:  # else it is the same row again
-                    rows.append((r, at, n, place[1], None))  # nothing to compare: it may go to any task
-            r, at, n, anchor, data = zip(*rows) if rows else [[]] * 5
-            r = np.array(r, np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(ids[r]), pa.array(hashes_[r]), pa.array(at, pa.int32()), pa.array(n, pa.int32()), pa.array(anchor, pa.int64()), pa.array(data, pa.binary())], names=["doc_id", "text_hash", "at", "n", "anchor", "data"])
+                    if rows and rows[-1][6] is None and rows[-1][:2] == [*place[:2]] and rows[-1][2] + rows[-1][3] == at:
+                        rows[-1][3] += n
+                    else:
+                        rows.append([*place, n, place[1], False, None])  # nothing to compare: it may go to any task
+            if held > HELD_BYTES:
+                firsts, held = {}, 0
+            columns = zip(*rows) if rows else [[]] * len(sent)
+            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, sent)], schema=sent)
 
     def compare(batches):
         for group in whole_groups(batches):
             known = group.column("data").is_null()
-            yield group.filter(known).select(["doc_id", "text_hash", "at", "n"])
+            yield group.filter(known).select(sent.names[:4])
             group = group.filter(pc.invert(known)).sort_by([("doc_id", "ascending"), ("text_hash", "ascending"), ("at", "ascending")])
             if not group.num_rows:
                 continue
-            place = np.column_stack([group.column(c).to_numpy() for c in ("doc_id", "text_hash", "at")])
-            group = group.filter(pa.array(np.concatenate([[True], (place[1:] != place[:-1]).any(1)])))  # the same row again
+            # A segment that came before is a repeat as a whole; one that is alone with its anchor holds none.
+            anchor, twice = group.column("anchor").to_numpy(), group.column("twice").to_numpy(zero_copy_only=False)
+            content = group.column("data").dictionary_encode()
+            first = np.unique(content.indices.to_numpy(), return_index=True)[1]
+            later = np.ones(group.num_rows, bool)
+            later[first] = False
+            yield group.filter(pa.array(later & ~same_row(group, content.indices.to_numpy(), first))).select(sent.names[:4])
+            _, which, several = np.unique(anchor[first], return_inverse=True, return_counts=True)
+            group = group.take(pa.array(np.sort(first[(several[which] > 1) | twice[first]])))
+            if not group.num_rows:
+                continue
             n = group.column("n").to_numpy().astype(np.int64)
             data = np.frombuffer(b"".join(group.column("data").to_pylist()), np.uint8)
             segment = np.repeat(np.arange(len(n)), n)
@@ -250,10 +278,16 @@ def repeated_windows(docs: DataFrame, table: np.ndarray, common: np.ndarray) ->
             columns = [group.column("doc_id").to_numpy()[row], group.column("text_hash").to_numpy()[row], (group.column("at").to_numpy()[row] + window[edge]).astype(np.int32), (stop - edge).astype(np.int32)]
             yield pa.RecordBatch.from_arrays(list(map(pa.array, columns)), names=["doc_id", "text_hash", "at", "n"])
 
-    found = docs.select(*ROW, "text").mapInArrow(cut, f"{_FOUND}, anchor long, data binary")
+    found = docs.select(*ROW, "text").mapInArrow(cut, f"{_FOUND}, anchor long, twice boolean, data binary")
     return found.repartition("anchor").sortWithinPartitions("anchor").mapInArrow(compare, _FOUND)
 
 
+def same_row(group: pa.RecordBatch, content: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """Which segments stand at the very place of the first one with their content: their row came twice."""
+    place = np.column_stack([group.column(c).to_numpy() for c in ("doc_id", "text_hash", "at")])
+    return (place == place[first[content]]).all(1)
+
+
 def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Rows sorted by anchor, gathered up to about ``SLICE_BYTES``, with all rows of an anchor together."""
     held: list[pa.RecordBatch] = []
@@ -316,8 +350,8 @@ def remove_repeats(docs: DataFrame, common: int = COMMON) -> DataFrame:
     table_bits = min(MOST_BITS, max(FEWEST_BITS, (size // 8).bit_length()))
 
     # Copies of a whole text are known by its hash; only the first of them takes part in the search.
-    first = keys.groupBy("text_hash", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    copies = sendable(stored(keys.join(first, ["text_hash", "b"]).filter("doc_id > first").select(*ROW).distinct(), "copies"))
+    first = keys.groupBy("text_hash", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")).filter("first < last")
+    copies = sendable(stored(join_hot(keys, stored(first, "copied"), ["text_hash", "b"], keys.count()).filter("doc_id > first").select(*ROW).distinct(), "copies"))
     single = long_enough.join(copies, ROW, "left_anti")
     often = max(common, size // RUN // MOST_COMMON)
     found = repeated_windows(single, *repeated_anchors(single, part_bits, table_bits, often))

@@ -33,3 +33,20 @@ MAX_SENT_IDS = 1_000_000
 def sendable(ids: DataFrame) -> DataFrame:
     """Mark a table of ids for broadcast if it is known to be small; else leave the join to the planner."""
     return F.broadcast(ids) if ids.count() <= MAX_SENT_IDS else ids
+
+
+#: Keys that more rows than this share are joined apart; at most ``MOST_HOT`` keys are.
+HOT_ROWS, MOST_HOT = 1000, 100_000
+
+
+def join_hot(rows: DataFrame, table: DataFrame, on: list[str], total: int) -> DataFrame:
+    """Inner join of ``rows`` with a table of one row per key and its number of rows, ``n``.
+
+    Keys that many of the ``total`` rows share would gather them in one task.  So these keys are
+    sent to all tasks, and only rows of other keys are shuffled.  No more than ``MOST_HOT`` keys
+    can be that frequent.  Both inputs are read twice, so they should be written tables.
+    """
+    often = F.col("n") > max(HOT_ROWS, total // MOST_HOT)
+    hot = F.broadcast(table.filter(often))
+    apart = rows.join(hot, on)
+    return apart.unionByName(rows.join(hot.select(*on), on, "left_anti").join(table.filter(~often), on))
