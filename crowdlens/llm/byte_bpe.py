@@ -30,7 +30,8 @@ from crowdlens.llm.columns import add_columns
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 #: Strings whose values are remembered per Python worker and kind, at most twice this number.
-REMEMBERED = 120_000
+#: A worker takes up to about 250 MB for them; with fewer, rare words are encoded more often.
+REMEMBERED = 400_000
 #: A rank after all merges.
 NEVER = 1 << 60
 #: Longer pieces are encoded each time.
@@ -52,8 +53,8 @@ class Memory(dict):
     When it is full, what is asked for again moves to a new generation and the rest is forgotten.
     """
 
-    def __init__(self, compute):
-        self.compute = compute
+    def __init__(self, compute, most: int = REMEMBERED):
+        self.compute, self.most = compute, most
         self.older: dict = {}
 
     def __missing__(self, key):
@@ -61,7 +62,7 @@ class Memory(dict):
         if value is None:
             value = self.compute(key)
         if len(key) <= REMEMBERED_CHARS:
-            if len(self) >= REMEMBERED:
+            if len(self) >= self.most:
                 self.older = dict(self)
                 self.clear()
             self[key] = value
@@ -78,16 +79,16 @@ class BytePairs:
     ``compatible[a, b]`` tells whether merging leaves two tokens as they are, side by side.
     """
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, ranks: dict[bytes, int], remembered: int = REMEMBERED):
         self.ranks = {token.decode("latin-1"): rank for token, rank in ranks.items()}
         self.longest = max(map(len, self.ranks))
         self.automaton = ahocorasick.Automaton()
         for token in self.ranks:
             self.automaton.add_word(token, len(token))
         self.automaton.make_automaton()
-        self.shorter = Memory(self._shorter)
-        self.halves = Memory(self._halves)
-        self.compatible = Memory(self._compatible)
+        self.shorter = Memory(self._shorter, remembered)
+        self.halves = Memory(self._halves, remembered)
+        self.compatible = Memory(self._compatible, remembered)
 
     def merged(self, text: str, below: int = NEVER) -> list[str]:
         """Merge adjacent parts, lowest rank first, by all merges of a rank under ``below`` (for short texts)."""
@@ -162,11 +163,11 @@ class BytePairs:
 class Encoder:
     """Encodes texts by one rank file and split pattern."""
 
-    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT):
-        self.pairs = BytePairs(ranks)
+    def __init__(self, ranks: dict[bytes, int], pattern: str = SPLIT, remembered: int = REMEMBERED):
+        self.pairs = BytePairs(ranks, remembered)
         self.pieces = regex.compile(pattern).findall
-        self.by_piece = Memory(self._piece)
-        self.by_word = Memory(lambda word: self._run(" " + word))
+        self.by_piece = Memory(self._piece, remembered)
+        self.by_word = Memory(lambda word: self._run(" " + word), remembered)
 
     def _piece(self, piece: str) -> bytes:
         return array("i", map(self.pairs.ranks.__getitem__, self.pairs.encode(piece.encode().decode("latin-1")))).tobytes()
@@ -195,9 +196,9 @@ class Encoder:
 
 
 @lru_cache(maxsize=2)
-def encoder(path: str, pattern: str = SPLIT) -> Encoder:
+def encoder(path: str, pattern: str = SPLIT, remembered: int = REMEMBERED) -> Encoder:
     """The encoder of a rank file, made once per Python worker."""
-    return Encoder(read_ranks(path), pattern)
+    return Encoder(read_ranks(path), pattern, remembered)
 
 
 class Decoder:
@@ -218,20 +219,21 @@ def decoder(path: str) -> Decoder:
     return Decoder(read_ranks(path))
 
 
-def encode(df: DataFrame, ranks_path: str, text: str = "text", into: str = "token_ids", pattern: str = SPLIT) -> DataFrame:
+def encode(df: DataFrame, ranks_path: str, text: str = "text", into: str = "token_ids", pattern: str = SPLIT, remembered: int = REMEMBERED) -> DataFrame:
     """Add the token ids of each whole text as an array of integers.
 
     A null or empty text has an empty array.  Special tokens are not known: their strings are
-    ordinary text.  ``ranks_path`` must be readable on every machine.
+    ordinary text.  ``ranks_path`` must be readable on every machine.  ``remembered`` bounds the
+    words whose ids each Python worker keeps.
     """
 
     def compute(texts: pa.Array) -> list[pa.Array]:
-        of = encoder(ranks_path, pattern)
+        of = encoder(ranks_path, pattern, remembered)
         ids = [of.encode(t) if t else b"" for t in texts.to_pylist()]
         offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
         return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))]
 
-    return add_columns(df, text, f"`{into}` array<int>", compute, lambda: encoder(ranks_path, pattern).forget())
+    return add_columns(df, text, f"`{into}` array<int>", compute, lambda: encoder(ranks_path, pattern, remembered).forget())
 
 
 def decode(df: DataFrame, ranks_path: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:
