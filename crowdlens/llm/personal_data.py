@@ -92,8 +92,8 @@ def find(text: str, least_score: float = 0.5) -> list[tuple[int, str, int]]:
     """All spans of one text as (start, kind, end), in code points, ordered by start and kind.
 
     Addresses, network addresses, card and phone numbers count by their form and checksum.
-    Account numbers and national numbers start with a score (0.7 with a passed checksum, 0.4
-    without one) that words nearby raise or lower by 0.3, and count from ``least_score`` on.
+    Account numbers and national numbers start with a score (0.9 with a passed checksum, which no
+    context overrules, 0.4 without one) that words nearby raise or lower by 0.3, and count from ``least_score`` on.
     """
     found = [(start, 0, end) for start, end in _emails(text)]
     for m in _IP.finditer(text):
@@ -105,7 +105,7 @@ def find(text: str, least_score: float = 0.5) -> list[tuple[int, str, int]]:
     for m in _PHONE.finditer(text):
         if 10 <= len(_digits(m[0])) <= 15:
             found.append((m.start(), 3, m.end()))
-    for kind, spans, score in ((4, _accounts(text), 0.7), (5, (m.span() for m in _NATIONAL.finditer(text)), 0.4)):
+    for kind, spans, score in ((4, _accounts(text), 0.9), (5, (m.span() for m in _NATIONAL.finditer(text)), 0.4)):
         for start, end in spans:
             near = text[max(0, start - NEAR_CHARS) : end + NEAR_CHARS]
             if score + 0.3 * bool(_NEAR.search(near)) - 0.3 * bool(_AGAINST.search(near)) >= least_score:
