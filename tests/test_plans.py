@@ -21,24 +21,23 @@ def test_dedup_limits_each_key_before_the_shuffle(spark, sf001):
 def test_staging_scans_are_pruned_and_filtered(spark, sf001):
     plan = jobs.staged(spark, sf001)._jdf.queryExecution().executedPlan().toString()
     scanned = re.findall(r"FileScan parquet \[([^\]]*)\]", plan)
-    assert len(scanned) == 2
-    for cols in scanned:
-        assert "creator_json" not in cols and "source_url" not in cols and "ratio" not in cols
-    assert plan.count("DataFilters: [isnotnull(id") == 2 and plan.count("PushedFilters: [IsNotNu") == 2
+    assert len(scanned) == 1
+    assert "creator_json" not in scanned[0] and "source_url" not in scanned[0] and "ratio" not in scanned[0]
+    assert plan.count("DataFilters: [isnotnull(id") == 1 and plan.count("PushedFilters: [IsNotNu") == 1
 
 
-def test_mart_plans_have_no_python_and_scan_each_shard_once(spark, sf001):
+def test_mart_plans_have_no_python_and_scan_the_raw_table_once(spark, sf001):
     staged = jobs.staged(spark, sf001)
     for name, build in M.MART_BUILDERS.items():
         plan = plan_of(build(staged))
         assert "Python" not in plan, name
-        assert len(re.findall(r"FileScan parquet", plan)) == 2, name
+        assert len(re.findall(r"FileScan parquet", plan)) == 1, name
 
 
 def test_one_pass_marts_read_the_rows_once(spark, sf001):
     partials = M.mart_partials_one_pass(jobs.staged(spark, sf001))
     plan = plan_of(partials)
-    assert len(re.findall(r"FileScan parquet", plan)) == 2
+    assert len(re.findall(r"FileScan parquet", plan)) == 1
     assert "Expand" in plan
 
 
