@@ -23,7 +23,7 @@ from crowdlens.plans import model as ML
 from crowdlens.plans import refresh as R
 from crowdlens.plans import tiles as TL
 from crowdlens.plans import updates as UP
-from crowdlens.plans.ingest import ingest_shards as _ingest, load_raw_table as _load
+from crowdlens.plans.ingest import ingest_shards as _ingest
 from crowdlens.plans.staging import stage_campaigns
 from crowdlens.schema import SOURCE_COLUMN_NAMES
 from crowdlens.sources.shards import ORDER_COLUMNS, SOURCE_FILE, shard_union
@@ -114,9 +114,7 @@ def ingest_shards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_raw_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ingest, then replace the month-partitioned raw table; return the table."""
-    lay = layout(spark, data_dir)
-    _ingest(spark, shard_paths(data_dir), lay.lake)
-    return _load(spark, lay.lake, lay.raw)
+    return R.load_shards(spark, shard_paths(data_dir), layout(spark, data_dir))
 
 
 def refresh_ingestion_layer(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,9 +144,9 @@ def launch_range_read(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def raw_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw table, loaded first if it is missing, unfinished or older than a shard."""
+    """The raw table, loaded first if it is missing, unfinished or made from other shard files than there are now."""
     lay = layout(spark, data_dir)
-    if completed_at(spark, lay.raw) <= max(completed_at(spark, path) for path in shard_paths(data_dir)):
+    if not R.is_current(spark, shard_paths(data_dir), lay):
         return load_raw_table(spark, data_dir)
     return read_raw_table(spark, lay.raw)
 
@@ -191,6 +189,10 @@ def validated_refresh_report_mode(spark: SparkSession, data_dir: str) -> DataFra
     return R.validated_refresh(spark, shard_paths(data_dir), layout(spark, data_dir), mode="report")
 
 
+def published_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    return R.published_refresh(spark, shard_paths(data_dir), layout(spark, data_dir))
+
+
 def refresh_mart_layer(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the marts from the raw table as it stands; load it first only when there is none."""
     lay = layout(spark, data_dir)

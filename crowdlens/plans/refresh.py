@@ -4,7 +4,7 @@ A refresh lays its tables out under one root folder:
 
 ``lake/``                 the lake Parquet folder written by ingest
 ``raw/``                  the month-partitioned raw table
-``raw_merged_0/``, ``raw_merged_1/``  the raw table with the re-scrape feeds merged in, newest and previous
+``names/``                tables that later sessions read by name, the merged one among them
 ``marts/<mart name>/``    each published mart
 
 Every table is replaced whole, so running again, or again after a stop at any
@@ -13,6 +13,7 @@ point, leaves the same tables.
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -22,12 +23,13 @@ from pyspark.sql import types as T
 
 from crowdlens.operators.quality import REPORT_COLUMNS
 from crowdlens.plans.checks import mart_checks, staging_checks
-from crowdlens.plans.ingest import ingest_shards, load_raw_table
-from crowdlens.plans.marts import MART_BUILDERS, publish_marts
+from crowdlens.plans.ingest import conform_raw, ingest_shards, load_raw_table
+from crowdlens.plans.marts import MART_BUILDERS, build_marts_one_pass, publish_marts
 from crowdlens.plans.staging import stage_campaigns
-from crowdlens.plans.updates import LAST_SCRAPED, merge_updates, read_merged_table, untouched, write_merged_table
-from crowdlens.sources.fs import completed_at
-from crowdlens.sources.tables import publish_view, read_raw_table
+from crowdlens.plans.updates import LAST_SCRAPED, merge_into_months, merge_updates, untouched
+from crowdlens.sources.fs import completed_at, read_text, source_files, write_text
+from crowdlens.sources.names import Names
+from crowdlens.sources.tables import publish_view, read_raw_table, write_table
 
 STAGING_VIEW = "staging_campaigns"
 MODES = ("block", "report")
@@ -46,9 +48,8 @@ class Layout:
         return f"{self.root}/raw"
 
     @property
-    def merged(self) -> tuple[str, str]:
-        """Two places for the merged table: each refresh reads one and writes the other."""
-        return f"{self.root}/raw_merged_0", f"{self.root}/raw_merged_1"
+    def names(self) -> str:
+        return f"{self.root}/names"
 
     @property
     def marts(self) -> str:
@@ -58,11 +59,33 @@ class Layout:
 AUDIT_SCHEMA = T.StructType([T.StructField("stage", T.StringType()), T.StructField("row_count", T.LongType())])
 
 
+def remember_sources(spark: SparkSession, raw_path: str, files: list) -> None:
+    """Note beside the raw table's data which files it was loaded from."""
+    write_text(spark, f"{raw_path}/_sources.json", json.dumps(files))
+
+
+def is_current(spark: SparkSession, shard_paths: Sequence[str], layout: Layout) -> bool:
+    """Whether the raw table was loaded whole from the shard files as they are now, whatever their times say."""
+    known = read_text(spark, f"{layout.raw}/_sources.json") if completed_at(spark, layout.raw) else None
+    return known is not None and json.loads(known) == source_files(spark, shard_paths)
+
+
+def load_shards(spark: SparkSession, shard_paths: Sequence[str], layout: Layout) -> DataFrame:
+    """Ingest the shards and replace the raw table; return the table."""
+    files = source_files(spark, shard_paths)
+    ingest_shards(spark, shard_paths, layout.lake)
+    raw = load_raw_table(spark, layout.lake, layout.raw)
+    remember_sources(spark, layout.raw, files)
+    return raw
+
+
 def refresh_ingestion_layer(spark: SparkSession, shard_paths: Sequence[str], layout: Layout) -> DataFrame:
     """Ingest then load; one audit row per stage: each shard, combined, deduplicated, loaded."""
+    files = source_files(spark, shard_paths)
     result = ingest_shards(spark, shard_paths, layout.lake)
     loaded = Observation("refresh_load")
     load_raw_table(spark, layout.lake, layout.raw, loaded)
+    remember_sources(spark, layout.raw, files)
     audit = dict(result.audit)
     audit["loaded"] = int(loaded.get["rows"])
     return spark.createDataFrame(list(audit.items()), AUDIT_SCHEMA)
@@ -111,30 +134,67 @@ def validated_refresh(
     spark: SparkSession, shard_paths: Sequence[str], layout: Layout, mode: str = "block"
 ) -> DataFrame:
     """Daily full refresh: ingest, load, stage, check, then marts and their checks."""
-    ingest_shards(spark, shard_paths, layout.lake)
-    raw = load_raw_table(spark, layout.lake, layout.raw)
+    raw = load_shards(spark, shard_paths, layout)
     return checked_marts(spark, raw, layout, mode)
 
 
+#: Where the merged table is published.
+MERGED = ("raw", "merged_campaigns")
+
+
+def merged_campaigns(spark: SparkSession, updates: DataFrame, layout: Layout) -> DataFrame:
+    """The loaded raw table with this feed and all earlier ones merged in.
+
+    Each run builds on the last merged table and rewrites only the months that the feed changes.
+    When the raw table was loaded anew since, the table is built afresh from it and the scrapes that
+    the last one holds.  Readers see the last version until the new one is whole, and merging the
+    same feed again leaves the same rows.
+    """
+    names, loaded = Names(spark, layout.names), str(completed_at(spark, layout.raw))
+    last = names.entry(*MERGED)
+    if last and last["note"] == loaded:
+        return merge_into_months(names, *MERGED, updates)
+    current = untouched(read_raw_table(spark, layout.raw))
+    if last:
+        current = current.unionByName(names.read(*MERGED).filter(F.col(LAST_SCRAPED).isNotNull()))
+    return names.publish_months(*MERGED, merge_updates(current, updates), note=loaded)
+
+
 def incremental_refresh(
     spark: SparkSession, updates: DataFrame, layout: Layout, mode: str = "block"
 ) -> DataFrame:
-    """Merge the feed into the loaded raw table, then restage, check and rebuild the marts.
+    """Merge the feed into the loaded raw table, then restage, check and rebuild the marts."""
+    return checked_marts(spark, merged_campaigns(spark, updates, layout).drop(LAST_SCRAPED), layout, mode)
 
-    Each refresh builds on the last merged table, so campaigns of earlier feeds
-    stay merged.  When the raw table was loaded anew since, the scrapes that the
-    merged table holds are merged into it first.  The result goes beside the
-    table it was built on, so a stopped run changes nothing, and merging the
-    same feed again leaves the same rows.
+
+PUBLISHED_SCHEMA = T.StructType(
+    [T.StructField("table_name", T.StringType()), *[T.StructField(n, T.LongType()) for n in ("row_count", "checks_run", "checks_failed")]]
+)
+
+
+def published_refresh(
+    spark: SparkSession, shard_paths: Sequence[str], layout: Layout, raw_namespace: str = "raw", analytics_namespace: str = "analytics"
+) -> DataFrame:
+    """Daily full refresh that publishes every table under a name that later sessions can read.
+
+    Publishes ``raw_campaigns``, the view ``staging_campaigns`` over it and the six marts, and checks
+    them without stopping at a failed check; the report goes to ``check_report`` under the layout's
+    root.  Each name switches to its new version at once.  Returns one row per name with its rows as
+    read back, and how many checks ran and failed.
     """
-    loaded = completed_at(spark, layout.raw)
-    last, target = sorted(layout.merged, key=lambda path: completed_at(spark, path), reverse=True)
-    merged_at = completed_at(spark, last)
-    if merged_at > loaded:
-        current = read_merged_table(spark, last)
-    else:
-        current = untouched(read_raw_table(spark, layout.raw))
-        if merged_at:
-            current = current.unionByName(read_merged_table(spark, last).filter(F.col(LAST_SCRAPED).isNotNull()))
-    merged = write_merged_table(spark, merge_updates(current, updates), target)
-    return checked_marts(spark, merged.drop("last_scraped_at"), layout, mode)
+    names = Names(spark, layout.names)
+    ingest_shards(spark, shard_paths, layout.lake)
+    names.publish_months(raw_namespace, "raw_campaigns", conform_raw(spark.read.parquet(layout.lake)))
+    staged = names.publish_view(analytics_namespace, STAGING_VIEW, "stage_campaigns", (raw_namespace, "raw_campaigns"))
+    report = staging_checks(staged).collect()
+    marts = {name: names.publish_table(analytics_namespace, name, mart) for name, mart in build_marts_one_pass(staged).items()}
+    report += mart_checks(marts).collect()
+    write_table(spark.createDataFrame(report, REPORT_SCHEMA), f"{layout.root}/check_report")
+
+    counts = None
+    for namespace, name in [(raw_namespace, "raw_campaigns"), *[(analytics_namespace, n) for n in (STAGING_VIEW, *marts)]]:
+        count = names.read(namespace, name).agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(name).alias("table_name"), "row_count")
+        counts = count if counts is None else counts.unionAll(count)
+    failed = lambda name: [not r["passed"] for r in report if r["table_name"] == name]
+    rows = [(r["table_name"], r["row_count"], len(failed(r["table_name"])), sum(failed(r["table_name"]))) for r in counts.collect()]
+    return spark.createDataFrame(rows, PUBLISHED_SCHEMA)

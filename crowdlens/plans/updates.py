@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crowdlens.plans.ingest import clean_values, conform_raw, select_wanted, with_launched_date
-from crowdlens.schema import LOADED_COLUMNS, ROW_POSITION, SOURCE_COLUMN_NAMES
+from crowdlens.schema import LOADED_COLUMNS, PARTITION_COLUMN, ROW_POSITION, SOURCE_COLUMN_NAMES
+from crowdlens.sources.names import Names
 from crowdlens.sources.tables import LOADED_SCHEMA, write_clustered_by_month
 
 LAST_SCRAPED = "last_scraped_at"
@@ -67,6 +68,30 @@ def update_merge(raw: DataFrame, updates: DataFrame) -> DataFrame:
     return merge_updates(untouched(raw), updates)
 
 
+def merge_into_months(names: Names, namespace: str, name: str, updates: DataFrame) -> DataFrame:
+    """Merge the feed into a published merged table, rewriting only the months that it changes.
+
+    The feed's ids are looked up first, reading nothing but ids and times of the table.  Updates
+    that are newer than their row, or new, name the months to rewrite: where the row was and where
+    it belongs now.  All other months keep their files.  Returns the table.
+    """
+    current = names.read(namespace, name)
+    newest = Window.partitionBy("id").orderBy(F.col(LAST_SCRAPED).desc())
+    winners = conform_feed(updates).withColumn("_rank", F.row_number().over(newest)).filter("_rank = 1").drop("_rank")
+    held = current.select("id", F.col(LAST_SCRAPED).alias("_held"), F.col(PARTITION_COLUMN).alias("_month"), F.lit(True).alias("_known"))
+    changes = winners.join(held, "id", "left").filter(F.col("_held").isNull() | (F.col(LAST_SCRAPED) > F.col("_held"))).checkpoint()
+    months = changes.select(F.explode(F.array(F.struct(F.col(PARTITION_COLUMN).alias("m")), F.when(F.col("_known"), F.struct(F.col("_month").alias("m"))))).alias("s"))
+    touched = [row["m"] for row in months.filter("s is not null").select("s.m").distinct().collect()]
+    if not touched:
+        return current
+    in_touched = F.col(PARTITION_COLUMN).isin([m for m in touched if m is not None])
+    if None in touched:
+        in_touched = in_touched | F.col(PARTITION_COLUMN).isNull()
+    stay = current.filter(in_touched).join(changes.select("id"), "id", "left_anti")
+    merged = stay.select(*MERGED_COLUMNS).unionByName(changes.select(*MERGED_COLUMNS))
+    return names.replace_months(namespace, name, merged, touched, names.entry(namespace, name).get("note"))
+
+
 def untouched(raw: DataFrame) -> DataFrame:
     """Raw rows with the merged columns, as rows that no update has touched."""
     return raw.select(*LOADED_COLUMNS, F.lit(None).cast("timestamp").alias(LAST_SCRAPED))

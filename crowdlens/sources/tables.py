@@ -27,8 +27,8 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
-def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> None:
-    writer = df.write.mode("overwrite").option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
+def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = (), mode: str = "overwrite") -> None:
+    writer = df.write.mode(mode).option("maxRecordsPerFile", MAX_RECORDS_PER_FILE)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -48,7 +48,9 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     return df
 
 
-def write_clustered_by_month(df: DataFrame, path: str, observation: Observation | None = None) -> None:
+def write_clustered_by_month(
+    df: DataFrame, path: str, observation: Observation | None = None, then_by: Sequence[str] = (), mode: str = "overwrite"
+) -> None:
     """Write ``df`` partitioned by launch month and ordered by category, then country.
 
     Range partitioning on (month, category, country, id) spreads one large month, or
@@ -56,12 +58,13 @@ def write_clustered_by_month(df: DataFrame, path: str, observation: Observation
     files in a month partition are clustered and no single task writes a month.
     ``observation``, when given, counts the written rows after the shuffle,
     where each row passes once (the range sampling pass reads the input again).
+    ``then_by`` names further partition columns within the month.
     """
     keys = [PARTITION_COLUMN, *CLUSTER_COLUMNS]
     laid_out = df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in [*keys, "id"]]).sortWithinPartitions(*keys)
     if observation is not None:
         laid_out = laid_out.observe(observation, F.count(F.lit(1)).alias("rows"))
-    write_table(laid_out, path, partition_by=[PARTITION_COLUMN])
+    write_table(laid_out, path, [PARTITION_COLUMN, *then_by], mode)
 
 
 LOADED_SCHEMA = T.StructType([*RAW_SCHEMA.fields, T.StructField(PARTITION_COLUMN, T.DateType(), True)])

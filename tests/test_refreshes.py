@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crowdlens import jobs
 from crowdlens.plans import audits, ingest, refresh, updates
 from crowdlens.sources import tables
+from crowdlens.sources.names import Names
 from tests import compare as C
 
 
@@ -19,7 +20,7 @@ def _layout(spark, sf001, scratch):
 
 
 def _current(spark, lay):
-    return updates.read_merged_table(spark, max(lay.merged, key=lambda p: refresh.completed_at(spark, p)))
+    return Names(spark, lay.names).read(*refresh.MERGED)
 
 
 def test_two_feeds_in_turn_equal_both_at_once(spark, sf001, scratch):
