@@ -18,6 +18,9 @@ from crowdlens.operators.dedup import keep_first
 from crowdlens.plans import analysis as A
 from crowdlens.plans import audits as U
 from crowdlens.plans import checks as C
+from crowdlens.plans import factors as FA
+from crowdlens.plans import figures as FG
+from crowdlens.plans import history as H
 from crowdlens.plans import marts as M
 from crowdlens.plans import model as ML
 from crowdlens.plans import refresh as R
@@ -26,8 +29,9 @@ from crowdlens.plans import updates as UP
 from crowdlens.plans.ingest import ingest_shards as _ingest
 from crowdlens.plans.staging import stage_campaigns
 from crowdlens.schema import SOURCE_COLUMN_NAMES
+from crowdlens.sources.names import Names
 from crowdlens.sources.shards import ORDER_COLUMNS, SOURCE_FILE, shard_union
-from crowdlens.sources.tables import publish_view, read_raw_table, shared_root
+from crowdlens.sources.tables import publish_table, publish_view, read_raw_table, shared_root
 from crowdlens.streaming import final_states as SF
 from crowdlens.streaming import shard_ingest as SI
 from crowdlens.streaming import update_upsert as SU
@@ -255,6 +259,25 @@ def currency_country_mismatches(spark: SparkSession, data_dir: str) -> DataFrame
     return A.currency_country_mismatches(staged(spark, data_dir))
 
 
+def success_factor_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FA.success_factor_ranking(staged(spark, data_dir))
+
+
+def success_by_progress(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FA.success_by_progress(raw_rows(spark, data_dir), updates(spark, data_dir))
+
+
+def category_spelling_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    return U.category_spelling_report(raw_rows(spark, data_dir))
+
+
+def goal_outlier_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the list of flagged campaigns, and return how far they move each mean."""
+    rows = staged(spark, data_dir)
+    publish_table(spark, FG.goal_outliers(rows), "goal_outliers", f"{output_root(spark, data_dir)}/goal_outliers")
+    return FG.goal_outlier_audit(rows)
+
+
 def launch_lead_time_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     return A.launch_lead_time_by_category(staged(spark, data_dir))
 
@@ -308,6 +331,18 @@ def update_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return UP.write_merged_table(spark, merged, f"{output_root(spark, data_dir)}/updates_merged")
 
 
+def campaign_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the history of all campaigns, from the shards through the feed, under a name; return its versions."""
+    history = H.apply_feed(H.first_history(raw_rows(spark, data_dir)), updates(spark, data_dir))
+    names = Names(spark, layout(spark, data_dir).names)
+    return names.publish_table("raw", "campaign_history", history).select(*H.HISTORY_COLUMNS)
+
+
+def refresh_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    raw = raw_rows(spark, data_dir)
+    return FG.refresh_change_report(raw, UP.update_merge(raw, updates(spark, data_dir)), stage_campaigns)
+
+
 def state_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     lake = raw_rows(spark, data_dir)
     return UP.state_transitions(lake, updates(spark, data_dir))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from crowdlens.functions.numeric import pct
+from crowdlens.functions.text import main_category, sub_category, trim_ws
 from crowdlens.schema import DECLARED_TYPES, FINAL_STATES, SOURCE_COLUMN_NAMES
 from crowdlens.sources.shards import ORDER_COLUMNS, read_shards
 
@@ -129,3 +130,23 @@ def launch_range_read(raw: DataFrame, first: str, last: str) -> DataFrame:
     lo, hi = F.to_date(F.lit(first)), F.to_date(F.lit(last))
     months = F.col("launched_month").between(F.trunc(lo, "month"), F.trunc(hi, "month"))
     return raw.filter(months & F.col("launched_date").between(lo, hi))
+
+
+def category_spelling_report(raw: DataFrame) -> DataFrame:
+    """Category values that mean the same main and sub category but are spelled in several ways.
+
+    Values are counted first; families of equal meaning are then found among the distinct values.
+    ``needs_trim`` marks those that the marts count apart from the clean spelling.
+    """
+    category = F.col("category")
+    main, sub = F.get(F.split(category, "/"), 0), F.get(F.split(category, "/"), 1)
+    counts = raw.filter(category.isNotNull()).groupBy("category").agg(F.count("*").alias("row_count"))
+    values = counts.select(
+        "category", F.lower(trim_ws(main)).alias("clean_main"), F.lower(trim_ws(sub)).alias("clean_sub"),
+        main_category(category).alias("main_category"), sub_category(category).alias("sub_category"), "row_count",
+        F.concat_ws("/", main, sub).alias("_spelling"),
+    )
+    family = Window.partitionBy("clean_main", "clean_sub")
+    several = values.withColumn("_several", F.min("_spelling").over(family) != F.max("_spelling").over(family)).filter("_several")
+    clean = F.col("main_category").eqNullSafe(F.col("clean_main")) & F.col("sub_category").eqNullSafe(F.col("clean_sub"))
+    return several.withColumn("needs_trim", ~clean).drop("_spelling", "_several")

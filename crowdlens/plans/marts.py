@@ -264,13 +264,14 @@ def _all_measures() -> list:
     return names + pick_measures()
 
 
-def mart_partials_one_pass(staged: DataFrame) -> DataFrame:
+def mart_partials_one_pass(staged: DataFrame, apart: str | None = None) -> DataFrame:
     """Partials of all six marts in one aggregate over grouping sets, tagged by ``_gid``.
 
     Rows a mart leaves out (length outside 1 to 120 days, unknown USD goal, no
     launch date) carry a false flag in that mart's grouping set and are dropped
     after the aggregate.  The rows are read and shuffled once; every set is
-    combined map-side before the shuffle.
+    combined map-side before the shuffle.  ``apart`` names a further column by whose
+    values every set is split.
     """
     lo, hi = DURATION_RANGE
     d = F.col("campaign_duration_days")
@@ -281,26 +282,35 @@ def mart_partials_one_pass(staged: DataFrame) -> DataFrame:
         (F.col("launch_year").isNotNull() & F.col("launch_month").isNotNull()).alias("_dated"),
     )
     columns = list(dict.fromkeys(c for _, keys, _ in _ONE_PASS for c in keys))
-    sets = [[F.col(c) for c in keys] for _, keys, _ in _ONE_PASS]
+    extra = [apart] if apart else []
+    sets = [[F.col(c) for c in [*keys, *extra]] for _, keys, _ in _ONE_PASS]
     parts = partial_columns(resolve(_all_measures()))
-    return rows.groupingSets(sets, *[F.col(c) for c in columns]).agg(
-        F.grouping_id().alias("_gid"), *[f().alias(k) for k, f in parts.items()]
+    return rows.groupingSets(sets, *[F.col(c) for c in [*columns, *extra]]).agg(
+        F.shiftright(F.grouping_id(), len(extra)).alias("_gid"), *[f().alias(k) for k, f in parts.items()]
     )
 
 
+def merge_one_pass(partials: DataFrame, apart: str) -> DataFrame:
+    """Put together the partials that ``mart_partials_one_pass`` split by the values of ``apart``."""
+    sums = list(partial_columns(resolve(_all_measures())))
+    keys = [c for c in partials.columns if c not in sums and c != apart]
+    return partials.groupBy(*keys).agg(*[F.sum(c).alias(c) for c in sums])
+
+
 def _gid(columns: list[str], keys: list[str]) -> int:
     n = len(columns)
     return sum(1 << (n - 1 - i) for i, c in enumerate(columns) if c not in keys)
 
 
-def marts_from_one_pass(partials: DataFrame) -> dict[str, DataFrame]:
+def marts_from_one_pass(partials: DataFrame, min_campaigns: int = MIN_COUNTRY_CAMPAIGNS) -> dict[str, DataFrame]:
+    """All six marts from their partials; the country summary leaves out smaller countries."""
     columns = list(dict.fromkeys(c for _, keys, _ in _ONE_PASS for c in keys))
     out = {}
     for name, keys, finish in _ONE_PASS:
         subset = partials.filter(F.col("_gid") == _gid(columns, keys))
         for flag in _FLAGS.intersection(keys):
             subset = subset.filter(F.col(flag))
-        out[name] = finish(subset)
+        out[name] = finish(subset, min_campaigns) if finish is campaign_summary_from_partials else finish(subset)
     return out
 
 
