@@ -99,6 +99,11 @@ def anchors(part: np.ndarray, inside: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return runs, np.where(inside, extreme(runs, RUNS, np.minimum), np.uint64(0))
 
 
+def spread(anchor: np.ndarray) -> np.ndarray:
+    """Anchors are the smallest of many hashes; this spreads them evenly again."""
+    return anchor * np.uint64(0x9E3779B97F4A7C15)
+
+
 def is_chosen(runs: np.ndarray, anchor: np.ndarray) -> np.ndarray:
     """Which runs are the anchor of some window."""
     edge = np.zeros(RUNS - 1, np.uint64)
@@ -115,7 +120,7 @@ def repeated_anchors(docs: DataFrame, part_bits: int, table_bits: int, common: i
     def send(batches):
         for batch in chain.from_iterable(map(slices, batches)):
             found = [np.zeros(0, np.uint64), *(runs[is_chosen(runs, anchor)] for runs, anchor in (anchors(part, inside) for part, inside, _, _ in stretches(batch.column(0))))]
-            value, n = np.unique(np.concatenate(found) >> np.uint64(32), return_counts=True)
+            value, n = np.unique(spread(np.concatenate(found)) >> np.uint64(32), return_counts=True)
             value, n = np.repeat(value, 1 + n // PLACES), np.repeat(n, 1 + n // PLACES)
             part = (value >> np.uint64(low)).astype(np.int64)
             packed = ((value & np.uint64((1 << low) - 1)) << np.uint64(1)).astype(np.uint32) | (n > 1).astype(np.uint32)
@@ -155,11 +160,12 @@ def segments(texts: pa.Array, table: np.ndarray, common: np.ndarray) -> Iterator
     shift = np.uint64(64 - (len(table) * 8).bit_length() + 1)
     for part, inside, starts, at in stretches(texts):
         runs, anchor = anchors(part, inside)
-        place = (anchor >> shift).astype(np.int64)
+        key = spread(anchor)
+        place = (key >> shift).astype(np.int64)
         wanted = inside & ((table[place >> 3] >> (7 - (place & 7)).astype(np.uint8)) & 1).astype(bool)
         smallest = anchor.copy() if len(common) else anchor
         if len(common) and wanted.any():
-            short = anchor >> np.uint64(32)
+            short = key >> np.uint64(32)
             often = wanted & (common[np.minimum(np.searchsorted(common, short), len(common) - 1)] == short)
             anchor[often] = hashes(part, WINDOW)[often]
         chosen = np.flatnonzero(is_chosen(runs, smallest))
