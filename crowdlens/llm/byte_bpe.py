@@ -219,21 +219,26 @@ def decoder(path: str) -> Decoder:
     return Decoder(read_ranks(path))
 
 
-def encode(df: DataFrame, ranks_path: str, text: str = "text", into: str = "token_ids", pattern: str = SPLIT, remembered: int = REMEMBERED) -> DataFrame:
+def encode(df: DataFrame, ranks_path: str, text: str = "text", into: str = "token_ids", pattern: str = SPLIT, remembered: int = REMEMBERED, intact: str | None = None) -> DataFrame:
     """Add the token ids of each whole text as an array of integers.
 
     A null or empty text has an empty array.  Special tokens are not known: their strings are
     ordinary text.  ``ranks_path`` must be readable on every machine.  ``remembered`` bounds the
-    words whose ids each Python worker keeps.
+    words whose ids each Python worker keeps.  ``intact`` names a column that tells whether decoding
+    the ids gives the text again, worked out in the same worker.
     """
 
     def compute(texts: pa.Array) -> list[pa.Array]:
         of = encoder(ranks_path, pattern, remembered)
         ids = [of.encode(t) if t else b"" for t in texts.to_pylist()]
         offsets = np.concatenate([[0], np.cumsum([len(x) // 4 for x in ids])]).astype(np.int32)
-        return [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))]
+        made = [pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.frombuffer(b"".join(ids), np.int32)))]
+        if intact:
+            back = decoder(ranks_path).decode
+            made.append(pa.array([back(memoryview(x).cast("i")) == (t or "").encode() for x, t in zip(ids, texts.to_pylist())], pa.bool_()))
+        return made
 
-    return add_columns(df, text, f"`{into}` array<int>", compute, lambda: encoder(ranks_path, pattern, remembered).forget())
+    return add_columns(df, text, f"`{into}` array<int>" + (f", `{intact}` boolean" if intact else ""), compute, lambda: encoder(ranks_path, pattern, remembered).forget())
 
 
 def decode(df: DataFrame, ranks_path: str, ids: str = "token_ids", into: str = "decoded") -> DataFrame:

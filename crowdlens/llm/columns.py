@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator, Sequence
 
 import pyarrow as pa
@@ -19,6 +20,14 @@ def slices(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     return (batch.slice(at, rows) for at in range(0, batch.num_rows, rows))
 
 
+def give_back() -> None:
+    """Return memory that a Python worker has freed to the system, which it would else keep for its later tasks."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # not every C library has it
+    if trim:
+        trim(0)
+
+
 def without(df: DataFrame, names: list[str]) -> DataFrame:
     """Drop columns whose names equal one of ``names`` in any case, so that new ones can take their place."""
     taken = {n.lower() for n in names}
@@ -50,6 +59,6 @@ def add_columns(df: DataFrame, source: str | Sequence[str], ddl: str, compute: C
                     yield pa.RecordBatch.from_arrays([*part.columns[:width], *made], names=schema.names)
         finally:
             done()
-            pa.default_memory_pool().release_unused()
+            give_back()
 
     return df.select(*[df[f"`{c}`"] for c in rest.columns], *read).mapInArrow(run, schema)
