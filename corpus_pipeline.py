@@ -62,9 +62,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def to_tokens(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Encode the texts, and decode them again to tell that nothing is lost; a null or empty text has no tokens."""
     ranks = tokenizer_file("byte_bpe_multi_50k.tiktoken")
-    decoded = byte_bpe.decode(byte_bpe.encode(docs.select("doc_id", "source", "text"), ranks, remembered=REMEMBERED_WORDS), ranks)
-    intact = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
-    return decoded.select("doc_id", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", intact.alias("intact"))
+    encoded = byte_bpe.encode(docs.select("doc_id", "source", "text"), ranks, remembered=REMEMBERED_WORDS, intact="intact")
+    return encoded.select("doc_id", "source", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "intact")
 
 
 STAGES = [
