@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from crowdlens.llm.columns import add_columns
 from crowdlens.llm.components import components
-from crowdlens.llm.shared import sendable, stored
+from crowdlens.llm.shared import hot_above, join_hot, sendable, stored
 from crowdlens.llm.words import Block, blocks, distinct, inside_rows, mix, windows
 
 PERMUTATIONS = 80
@@ -99,8 +99,18 @@ def linked(a: bytes, b: bytes, percent: int = MIN_PERCENT) -> bool:
 
 
 def confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """Keep the pairs (``a``, ``b``) whose full sets are linked."""
+    """Keep the pairs (``a``, ``b``) whose full sets are linked.
+
+    Very many pairs can share one ``b``.  Its set then goes to several tasks, which deal these pairs
+    among themselves.  ``pairs`` is read more than once, so it should be a written table.
+    """
     left, right = (sets.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}")) for side in ("a", "b"))
+    most = hot_above(pairs.count())
+    hot = pairs.groupBy("b").agg(F.ceil(F.count("*") / most).cast("int").alias("parts")).filter("parts > 1")
+    hot = F.broadcast(stored(hot, "hot-pivots"))
+    parts = F.coalesce("parts", F.lit(1))
+    pairs = pairs.join(hot, "b", "left").select("a", "b", F.pmod(F.xxhash64("a"), parts).cast("int").alias("part"))
+    right = right.join(hot, "b", "left").select("b", "set_b", F.explode(F.sequence(F.lit(0), parts - 1)).alias("part"))
 
     def check(batches):
         for batch in batches:
@@ -108,7 +118,7 @@ def confirm(pairs: DataFrame, sets: DataFrame) -> DataFrame:
             keep = pa.array([linked(x.as_buffer(), y.as_buffer()) for x, y in zip(set_a, set_b)], pa.bool_())
             yield pa.RecordBatch.from_arrays([a, b], names=["a", "b"]).filter(keep)
 
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(check, "a long, b long")
+    return pairs.join(left, "a").join(right, ["b", "part"]).select("a", "b", "set_a", "set_b").mapInArrow(check, "a long, b long")
 
 
 def links_across(members: DataFrame, sets: DataFrame, labels: DataFrame) -> DataFrame:
@@ -163,8 +173,9 @@ def near_duplicates(docs: DataFrame, size: int = 2) -> DataFrame:
     """
     docs = docs.select("doc_id", "text")
     signed = stored(signatures(docs, size).select("doc_id", "n_shingles", "set_a", "set_b", "signature"), "signatures")
-    classes = signed.filter("n_shingles > 0 and doc_id is not null").groupBy("set_a", "set_b")
-    classes = classes.agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"))
+    in_group = (F.col("n_shingles") > 0) & F.col("doc_id").isNotNull()
+    classes = signed.filter(in_group).groupBy("set_a", "set_b")
+    classes = classes.agg(F.min("doc_id").alias("id"), F.first("signature").alias("signature"), F.count("*").alias("n"))
 
     width = 2 * BAND_SAMPLES
     bands = F.array(*[F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(BANDS)])
@@ -176,12 +187,14 @@ def near_duplicates(docs: DataFrame, size: int = 2) -> DataFrame:
     wanted = docs.join(sendable(ids), docs.doc_id == ids.id).select("id", "text")
     sets = stored(full_sets(wanted, size).select("id", "shingles"), "shingle-sets")
 
-    links = stored(confirm(members.filter("id <> pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct(), sets), "pivot-links")
+    pairs = stored(members.filter("id <> pivot").select(F.col("id").alias("a"), F.col("pivot").alias("b")).distinct(), "pivot-pairs")
+    links = stored(confirm(pairs, sets), "pivot-links")
     more = stored(links_across(members.select("key", "id"), sets, components(links)), "other-links")
     groups = components(links.unionAll(more))
 
-    first = classes.select("set_a", "set_b", "id").join(groups.withColumnRenamed("node", "id"), "id", "left")
-    first = first.select("set_a", "set_b", F.coalesce("component", "id").alias("component_id"))
-    out = signed.select("doc_id", "n_shingles", "set_a", "set_b").join(first, ["set_a", "set_b"], "left")
-    component = F.when((F.col("n_shingles") > 0) & F.col("doc_id").isNotNull(), F.col("component_id")).otherwise(F.col("doc_id"))
-    return out.select("doc_id", "n_shingles", component.alias("component_id"), F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
+    first = classes.select("set_a", "set_b", "id", "n").join(groups.withColumnRenamed("node", "id"), "id", "left")
+    first = stored(first.select("set_a", "set_b", F.coalesce("component", "id").alias("component_id"), "n"), "set-groups")
+    rows = signed.select("doc_id", "n_shingles", "set_a", "set_b")
+    grouped = join_hot(rows.filter(in_group), first, ["set_a", "set_b"], rows.count()).select("doc_id", "n_shingles", "component_id")
+    alone = rows.filter(~in_group).select("doc_id", "n_shingles", F.col("doc_id").alias("component_id"))
+    return grouped.unionByName(alone).withColumn("kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))

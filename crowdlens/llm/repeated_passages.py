@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.llm.columns import slices
-from crowdlens.llm.shared import sendable, stored
+from crowdlens.llm.shared import join_hot, sendable, stored
 from crowdlens.llm.words import Block, blocks, inside_rows, windows
 
 WINDOW, ANCHOR = 50, 25
@@ -115,8 +115,9 @@ def repeated_windows(docs: DataFrame, table: np.ndarray) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(ids[b.first + row]), pa.array(texts[b.first + row]), pa.array(at - b.word_offsets[row], pa.int32()), pa.array(h.view(np.int64))], names=["doc_id", "text_hash", "at", "window"])
 
     found = docs.select("doc_id", "text_hash", "text").mapInArrow(find, "doc_id long, text_hash long, at int, window long")
-    first = found.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    return found.join(first.select("window", "first"), "window").filter("doc_id > first").select(*ROW, "at")
+    found = stored(found, "windows")
+    first = found.groupBy("window").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")).filter("first < last")
+    return join_hot(found, stored(first, "repeated-windows"), ["window"], found.count()).filter("doc_id > first").select(*ROW, "at")
 
 
 def cut(b: Block, removed: np.ndarray) -> list[bytes]:
@@ -169,8 +170,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     part_bits = min(20, max(3, int(keys.agg(F.sum("size")).first()[0] or 0) // PART_BYTES).bit_length())
 
     # Exact copies are known by their text's hash; only the first of them takes part in the search.
-    first = keys.groupBy("text_hash", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last")).filter("first < last")
-    copies = stored(keys.join(first, ["text_hash", "b"]).filter("doc_id > first").select(*ROW).distinct(), "copies")
+    first = keys.groupBy("text_hash", "b").agg(F.min("doc_id").alias("first"), F.max("doc_id").alias("last"), F.count("*").alias("n")).filter("first < last")
+    copies = stored(join_hot(keys, stored(first, "copied"), ["text_hash", "b"], keys.count()).filter("doc_id > first").select(*ROW).distinct(), "copies")
     copies_ = sendable(copies)
     distinct = long_enough.join(copies_, ROW, "left_anti")
     found = repeated_windows(distinct, hit_anchors(distinct, part_bits))

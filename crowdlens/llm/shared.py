@@ -39,6 +39,11 @@ def sendable(ids: DataFrame) -> DataFrame:
 HOT_ROWS, MOST_HOT = 1000, 100_000
 
 
+def hot_above(total: int) -> int:
+    """Of ``total`` rows, how many a key may have before it is treated apart."""
+    return max(HOT_ROWS, total // MOST_HOT)
+
+
 def join_hot(rows: DataFrame, table: DataFrame, on: list[str], total: int) -> DataFrame:
     """Inner join of ``rows`` with a table of one row per key and its number of rows, ``n``.
 
@@ -46,7 +51,7 @@ def join_hot(rows: DataFrame, table: DataFrame, on: list[str], total: int) -> Da
     sent to all tasks, and only rows of other keys are shuffled.  No more than ``MOST_HOT`` keys
     can be that frequent.  Both inputs are read twice, so they should be written tables.
     """
-    often = F.col("n") > max(HOT_ROWS, total // MOST_HOT)
+    often = F.col("n") > hot_above(total)
     hot = F.broadcast(table.filter(often))
     apart = rows.join(hot, on)
     return apart.unionByName(rows.join(hot.select(*on), on, "left_anti").join(table.filter(~often), on))
