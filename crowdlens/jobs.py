@@ -9,6 +9,7 @@ paths to the functions in ``crowdlens.plans`` to write elsewhere.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import os
 
@@ -331,6 +332,25 @@ def update_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return UP.write_merged_table(spark, merged, f"{output_root(spark, data_dir)}/updates_merged")
 
 
+#: When the second delivery of the shards was taken.
+REDELIVERED_AT = dt.datetime(2023, 8, 1, tzinfo=dt.timezone.utc)
+
+
+def shard_redelivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Deliver the first shard with the feed, then both shards as taken later; return the table that is left."""
+    lay, feed = R.Layout(f"{output_root(spark, data_dir)}/deliveries"), updates(spark, data_dir)
+    R.deliver_shards(spark, shard_paths(data_dir)[:1], UP.SHARD_SNAPSHOT_TIME, feed, lay)
+    return R.deliver_shards(spark, shard_paths(data_dir), REDELIVERED_AT, feed, lay)
+
+
+def competition_at_launch(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FA.competition_at_launch(raw_rows(spark, data_dir))
+
+
+def pitch_word_success(spark: SparkSession, data_dir: str) -> DataFrame:
+    return FA.pitch_word_success(staged(spark, data_dir))
+
+
 def campaign_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the history of all campaigns, from the shards through the feed, under a name; return its versions."""
     history = H.apply_feed(H.first_history(raw_rows(spark, data_dir)), updates(spark, data_dir))

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from crowdlens.functions.bands import DURATION_RANGE, duration_bucket, goal_bucket
 from crowdlens.functions.numeric import pct
+from crowdlens.functions.text import main_category
+from crowdlens.functions.timeparts import utc_timestamp
 from crowdlens.plans.updates import SHARD_SNAPSHOT_TIME
+from crowdlens.schema import FINAL_STATES
 
 #: One campaign in so many is held out.
 HELD_OUT = 5
@@ -75,3 +78,63 @@ def success_by_progress(raw: DataFrame, updates: DataFrame, snapshot_time: dt.da
     pairs = live.select("id", "outcome", reached(passed, whole).cast("int").alias("elapsed_quarter"), funded.cast("int").alias("funded_quarter")).distinct()
     counted = pairs.groupBy("elapsed_quarter", "funded_quarter").agg(F.count("*").alias("campaigns"), F.count_if(F.col("outcome") == 1).alias("successful_campaigns"))
     return counted.withColumn("success_rate_pct", pct(F.col("successful_campaigns"), F.col("campaigns")))
+
+
+def competition_at_launch(raw: DataFrame) -> DataFrame:
+    """Success of finished campaigns by how many others of their category ran when they were launched.
+
+    A campaign runs from its launch until just before its deadline.  Each category's campaigns are
+    dealt into quarters by their number of rivals; equal numbers share a quarter.  Starts and ends
+    are summed per second first, then running totals are taken within each day and over the days,
+    so no task orders all campaigns of a large category.
+    """
+    launch, deadline = F.col("launched_at"), F.col("deadline")
+    runs = F.coalesce(deadline > launch, F.lit(False))
+    counted = F.coalesce(F.col("state").isin(*FINAL_STATES) & utc_timestamp(launch).isNotNull(), F.lit(False))
+    rows = raw.filter("id is not null").select(
+        main_category(F.col("category")).alias("main_category"), "launched_at", "deadline", runs.alias("runs"), counted.alias("counted"), (F.col("state") == 1).alias("won")
+    )
+    event = lambda at, change, counted: F.struct(F.col(at).cast("long").alias("at"), F.lit(change).alias("change"), counted.alias("counts"))
+    events = F.array(event("launched_at", 1, F.col("counted")), event("deadline", -1, F.lit(False)))
+    events = rows.filter("main_category is not null").select("main_category", "runs", "won", F.inline(events)).filter("runs or counts")
+    steps = events.groupBy("main_category", F.floor(F.col("at") / 86_400).alias("day"), "at").agg(
+        F.sum(F.when(F.col("runs"), F.col("change")).otherwise(0)).alias("change"),
+        *[F.count_if(F.expr(f"counts and {test}")).alias(name) for name, test in {"n1": "runs", "won1": "runs and won", "n0": "not runs", "won0": "not runs and won"}.items()],
+    ).checkpoint()
+
+    earlier = Window.partitionBy("main_category").orderBy("day").rowsBetween(Window.unboundedPreceding, -1)
+    days = steps.groupBy("main_category", "day").agg(F.sum("change").alias("change"))
+    days = days.select("main_category", "day", F.coalesce(F.sum("change").over(earlier), F.lit(0)).alias("before"))
+    so_far = F.sum("change").over(Window.partitionBy("main_category", "day").orderBy("at"))
+    running = steps.filter("day is not null").withColumn("so_far", so_far).join(days, ["main_category", "day"]).withColumn("running", F.col("before") + F.col("so_far"))
+    launched = F.expr("inline(array(struct(running - 1 as rivals, n1 as n, won1 as won), struct(running as rivals, n0 as n, won0 as won)))")
+    rivals = running.select("main_category", launched).filter("n > 0").groupBy("main_category", "rivals").agg(F.sum("n").alias("n"), F.sum("won").alias("won"))
+
+    category = Window.partitionBy("main_category")
+    fewer = F.coalesce(F.sum("n").over(category.orderBy("rivals").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    quarters = rivals.withColumn("fewer", fewer).withColumn("all", F.sum("n").over(category)).withColumn("crowding_quarter", F.expr("cast(1 + (4 * fewer) div all as int)"))
+    out = quarters.groupBy("main_category", "crowding_quarter").agg(
+        F.min("rivals").alias("min_rivals"), F.max("rivals").alias("max_rivals"), F.sum("n").alias("campaigns"), F.sum("won").alias("successful_campaigns")
+    )
+    return out.withColumn("success_rate_pct", pct(F.col("successful_campaigns"), F.col("campaigns")))
+
+
+#: A run of letters, marks and decimal digits that holds more than marks.
+WORD = r"\p{M}*+[\p{L}\p{Nd}][\p{L}\p{M}\p{Nd}]*+"
+
+
+def pitch_word_success(staged: DataFrame, min_campaigns: int = 10) -> DataFrame:
+    """How often campaigns with a word in name or blurb succeed, against what their categories suggest.
+
+    A word counts once per campaign.  ``expected_successes`` adds up the success share of each such
+    campaign's category; a ``lift`` above 1 means that the word goes with success.  Campaigns are
+    counted per word and category before the shares are joined, so frequent words stay small.
+    """
+    found = F.regexp_extract_all(F.concat_ws("\n", "campaign_name", "campaign_blurb"), F.lit(WORD), F.lit(0))
+    words = F.explode(F.array_distinct(F.transform(found, F.lower)))
+    won = F.count_if("is_successful")
+    counts = staged.select("main_category", "is_successful", words.alias("word")).groupBy("word", "main_category").agg(F.count("*").alias("n"), won.alias("won"))
+    shares = staged.groupBy(F.col("main_category").alias("of")).agg((won / F.count("*")).alias("share"))
+    joined = counts.join(shares, F.col("main_category").eqNullSafe(F.col("of")))
+    out = joined.groupBy("word").agg(F.sum("n").alias("campaigns"), F.sum("won").alias("successful_campaigns"), F.sum(F.col("n") * F.col("share")).alias("expected_successes"))
+    return out.filter(F.col("campaigns") >= min_campaigns).withColumn("lift", F.try_divide("successful_campaigns", "expected_successes"))

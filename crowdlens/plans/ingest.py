@@ -89,7 +89,7 @@ def ingest_shards(spark: SparkSession, shard_paths: Sequence[str], lake_path: st
     write, so auditing costs no extra pass over the data.
     """
     shards = read_shards(spark, shard_paths)
-    unioned = union_by_name([tagged(s) for s in shards], leading=SOURCE_COLUMN_NAMES)
+    unioned = union_by_name([select_wanted(tagged(s), keep=ORDER_COLUMNS) for s in shards], leading=SOURCE_COLUMN_NAMES)
     before = Observation("ingest_union")
     unioned = unioned.observe(
         before,

@@ -13,6 +13,7 @@ point, leaves the same tables.
 
 from __future__ import annotations
 
+import datetime as dt
 import json
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -160,6 +161,28 @@ def merged_campaigns(spark: SparkSession, updates: DataFrame, layout: Layout) ->
     return names.publish_months(*MERGED, merge_updates(current, updates), note=loaded)
 
 
+#: Where the table of the last delivery is published.
+DELIVERED = ("raw", "delivered_campaigns")
+
+
+def deliver_shards(spark: SparkSession, shard_paths: Sequence[str], taken_at: dt.datetime, updates: DataFrame, layout: Layout) -> DataFrame:
+    """Load shards that were taken at a moment, then merge the scrapes taken after it.
+
+    Changed files, whatever their dates, replace the whole table: earlier scrapes are older than the
+    shards and leave no trace.  Files that are loaded already keep their moment, and only scrapes
+    that the table lacks change it.  Readers see the last version until the new one is whole.
+    """
+    names, files = Names(spark, layout.names), source_files(spark, shard_paths)
+    last = names.entry(*DELIVERED)
+    known = json.loads(last["note"]) if last else {}
+    if known.get("files") == files:
+        since = dt.datetime.fromisoformat(known["taken_at"])
+        return merge_into_months(names, *DELIVERED, updates.filter(F.col("scraped_at") > F.lit(since)))
+    loaded = conform_raw(ingest_shards(spark, shard_paths, layout.lake).lake)
+    merged = merge_updates(untouched(loaded), updates.filter(F.col("scraped_at") > F.lit(taken_at)))
+    return names.publish_months(*DELIVERED, merged, note=json.dumps({"files": files, "taken_at": taken_at.isoformat()}))
+
+
 def incremental_refresh(
     spark: SparkSession, updates: DataFrame, layout: Layout, mode: str = "block"
 ) -> DataFrame:

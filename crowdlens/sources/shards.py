@@ -88,11 +88,11 @@ def _widen(a: T.DataType, b: T.DataType, column: str) -> T.DataType:
     raise TypeError(f"column {column!r} has irreconcilable types {a.simpleString()} and {b.simpleString()}")
 
 
-def union_schema(frames: Sequence[DataFrame], leading: Sequence[str] = ()) -> list[tuple[str, T.DataType]]:
+def union_schema(frames: Sequence[DataFrame], leading: Sequence[str] = (), trailing: Sequence[str] = ()) -> list[tuple[str, T.DataType]]:
     """Union of all column names with their common types.
 
-    Names in ``leading`` that occur come first, in that order; the other names
-    follow in order of first appearance.
+    Names are compared exactly.  Those in ``leading`` that occur come first and those in
+    ``trailing`` last, in that order; the other names stand between in order of first appearance.
     """
     types: dict[str, T.DataType] = {}
     seen: list[str] = []
@@ -103,7 +103,8 @@ def union_schema(frames: Sequence[DataFrame], leading: Sequence[str] = ()) -> li
             else:
                 types[field.name] = field.dataType
                 seen.append(field.name)
-    order = [n for n in leading if n in types] + [n for n in seen if n not in leading]
+    between = [n for n in seen if n not in leading and n not in trailing]
+    order = [n for n in [*leading, *between, *trailing] if n in types]
     return [(n, types[n]) for n in order]
 
 
@@ -121,18 +122,21 @@ def _aligned(frame_schema: tuple, target: tuple) -> list:
     return out
 
 
-def union_by_name(frames: Sequence[DataFrame], leading: Sequence[str] = ()) -> DataFrame:
-    """Union all rows by column name; a column a frame lacks is a typed NULL there."""
-    target = tuple((n, t.simpleString()) for n, t in union_schema(frames, leading))
+def union_by_name(frames: Sequence[DataFrame], leading: Sequence[str] = (), trailing: Sequence[str] = ()) -> DataFrame:
+    """Union all rows by column name; a column a frame lacks is a typed NULL there.
+
+    The frames are brought to one column order first and then united by position, since Spark
+    would take names that differ only in case for one.
+    """
+    target = tuple((n, t.simpleString()) for n, t in union_schema(frames, leading, trailing))
     aligned = [frame.select(*_aligned(schema_key(frame.schema.fields), target)) for frame in frames]
     out = aligned[0]
     for frame in aligned[1:]:
-        out = out.unionByName(frame)
+        out = out.union(frame)
     return out
 
 
 def shard_union(spark: SparkSession, paths: Sequence[str], leading: Sequence[str] = ()) -> DataFrame:
     """Every row of every present shard, tagged with its shard ordinal, file and row position."""
     shards = read_shards(spark, paths)
-    rows = union_by_name([tagged(s) for s in shards], leading)
-    return rows.select(*[c for c in rows.columns if c not in ORDER_COLUMNS], *ORDER_COLUMNS)
+    return union_by_name([tagged(s) for s in shards], leading, ORDER_COLUMNS)
