@@ -33,7 +33,7 @@ def test_a_delivery_keeps_only_later_scrapes(spark, data_root, scratch):
 
 
 def test_names_that_differ_in_case_are_two_columns(spark, scratch):
-    spark.range(2).select("id", F.lit(1.5).alias("ratio")).write.parquet(f"{scratch}/a")
+    spark.range(2).coalesce(1).select("id", F.lit(1.5).alias("ratio")).write.parquet(f"{scratch}/a")
     spark.range(1).select("id", F.lit("x").alias("Ratio")).write.parquet(f"{scratch}/b")
     paths = [f"{scratch}/a", f"{scratch}/b"]
     rows = shard_union(spark, paths).drop("source_file")
