@@ -24,6 +24,7 @@ from crowdlens.plans import figures as FG
 from crowdlens.plans import history as H
 from crowdlens.plans import marts as M
 from crowdlens.plans import model as ML
+from crowdlens.plans import peers as P
 from crowdlens.plans import refresh as R
 from crowdlens.plans import tiles as TL
 from crowdlens.plans import updates as UP
@@ -351,9 +352,26 @@ def pitch_word_success(spark: SparkSession, data_dir: str) -> DataFrame:
     return FA.pitch_word_success(staged(spark, data_dir))
 
 
+def live_peer_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    return P.live_peer_benchmark(raw_rows(spark, data_dir), staged(spark, data_dir))
+
+
+def _history(spark: SparkSession, data_dir: str) -> DataFrame:
+    return H.apply_feed(H.first_history(raw_rows(spark, data_dir)), updates(spark, data_dir))
+
+
+#: The days whose marts are rebuilt: the start of each month that the feed covers.
+BACKFILL_DAYS = [dt.date(2023, month, 1) for month in range(7, 13)]
+
+
+def mart_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All mart figures as they would have read on each of ``BACKFILL_DAYS``."""
+    return FG.mart_backfill(_history(spark, data_dir), BACKFILL_DAYS)
+
+
 def campaign_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the history of all campaigns, from the shards through the feed, under a name; return its versions."""
-    history = H.apply_feed(H.first_history(raw_rows(spark, data_dir)), updates(spark, data_dir))
+    history = _history(spark, data_dir)
     names = Names(spark, layout(spark, data_dir).names)
     return names.publish_table("raw", "campaign_history", history).select(*H.HISTORY_COLUMNS)
 

@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+import datetime as dt
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crowdlens.functions.numeric import rnd
 from crowdlens.plans.marts import DURATION_KEYS, GOAL_KEYS, build_marts_one_pass, mart_partials_one_pass, marts_from_one_pass, merge_one_pass
+from crowdlens.plans.staging import finished, staged_columns
 
 #: The columns that name a row of each mart.
 MART_KEYS = {
@@ -59,6 +63,24 @@ def refresh_change_report(raw: DataFrame, merged: DataFrame, stage) -> DataFrame
     return change_report(build_marts_one_pass(stage(raw)), build_marts_one_pass(stage(merged)))
 
 
+def mart_backfill(history: DataFrame, days: Sequence[dt.date]) -> DataFrame:
+    """Every figure of the six marts as it would have read at the start of each day (UTC).
+
+    A campaign counts with the version that held at that moment.  The history is read and
+    aggregated once for all days; only the small partial sums are taken apart by day.
+    """
+    moments = [F.struct(F.lit(d).alias("day"), F.lit(dt.datetime(d.year, d.month, d.day, tzinfo=dt.timezone.utc)).alias("at")) for d in sorted(set(days))]
+    held = lambda m: (F.col("valid_from") <= m["at"]) & (F.col("valid_to").isNull() | (F.col("valid_to") > m["at"]))
+    known = finished(history).withColumn("as_of", F.explode(F.filter(F.array(*moments), held)["day"]))
+    parts = mart_partials_one_pass(known.select("as_of", *staged_columns()), apart="as_of").checkpoint()
+    out = None
+    for day in sorted(set(days)):
+        marts = marts_from_one_pass(parts.filter(F.col("as_of") == F.lit(day)).drop("as_of"))
+        rows = figures(marts).select(F.lit(day).alias("as_of"), *GROUP, "column_name", F.col("number").alias("value"), F.col("label").alias("text_value"))
+        out = rows if out is None else out.unionAll(rows)
+    return out
+
+
 HUGE_GOAL = 100_000_000
 
 
