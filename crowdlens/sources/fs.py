@@ -85,3 +85,11 @@ def matching_folders(spark: SparkSession, pattern: str) -> list[str]:
     """Paths that match a glob pattern, sorted."""
     p, fs = _file_system(spark, pattern)
     return sorted(s.getPath().toString() for s in fs.globStatus(p) or [])
+
+
+def arrivals(folder: str, glob: str) -> str:
+    """The pattern of the files and folders in ``folder`` that match ``glob``, for a stream to watch.
+
+    A plain name is put in braces: streams take a path without a pattern for a folder, never for a file.
+    """
+    return f"{folder}/{glob if any(c in glob for c in '*?[{') else '{' + glob + '}'}"

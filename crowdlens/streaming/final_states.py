@@ -14,7 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crowdlens.operators.dedup import keep_first
 from crowdlens.schema import FINAL_STATES
-from crowdlens.sources.fs import numbered
+from crowdlens.sources.fs import arrivals, numbered
 
 CHANGE = "changelog_batch"
 
@@ -27,9 +27,12 @@ def start_daily_final_states(
     glob: str = "*.parquet",
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream over the feed files in ``updates_dir``, appending to the changelog."""
-    schema = spark.read.option("pathGlobFilter", glob).parquet(updates_dir).schema
-    feed = spark.readStream.option("pathGlobFilter", glob).schema(schema).parquet(updates_dir)
+    """Start the stream over the feed in ``updates_dir``, appending to the changelog.
+
+    What matches ``glob`` there may be a Parquet file or a folder of them.
+    """
+    arriving = arrivals(updates_dir, glob)
+    feed = spark.readStream.schema(spark.read.parquet(arriving).schema).parquet(arriving)
     finals = feed.filter(F.col("state").isin(*FINAL_STATES)).select("id", F.unix_micros("scraped_at").alias("scraped_us"), "state")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:

@@ -98,3 +98,16 @@ def test_shard_stream_across_two_arrivals(spark, sf001, scratch):
     batch = jobs.ingest_shards(spark, sf001)
     cols = batch.columns
     assert C.spark_rows(streamed.select(*cols), cols) == C.spark_rows(batch, cols)
+
+
+def _as_folders(spark, sf001, folder):
+    """The tables as folders of two files each, the first shard written last."""
+    for name in ("campaign_updates", "campaign_shard_1", "campaign_shard_0"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(2, "id").write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_daily_final_states_of_a_feed_in_several_files(spark, sf001, scratch):
+    days = jobs.streaming_daily_final_states(spark, _as_folders(spark, sf001, scratch))
+    expected = jobs.streaming_daily_final_states(spark, sf001)
+    assert C.spark_rows(days, days.columns) == C.spark_rows(expected, days.columns)
