@@ -411,7 +411,7 @@ def streaming_shard_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the shard files of ``data_dir`` into the streamed lake table until all are in."""
     root = output_root(spark, data_dir)
     out = f"{root}/stream_lake"
-    SI.start_shard_ingest(spark, data_dir, out, f"{out}/_checkpoint", glob=SHARD_GLOB).awaitTermination()
+    SI.start_shard_ingest(spark, data_dir, out, f"{out}/_checkpoint", glob=SHARD_GLOB, first=SHARD_FILES).awaitTermination()
     return SI.ingested_table(spark, out)
 
 

@@ -28,7 +28,7 @@ ORDER_COLUMNS = (SHARD_ORDINAL, SOURCE_FILE, ROW_POSITION)
 @dataclass(frozen=True)
 class Shard:
     ordinal: int
-    path: str
+    path: str | Sequence[str]
     frame: DataFrame  # the shard as read, with its own schema and no tags
 
 
@@ -37,18 +37,19 @@ def _is_missing_path(err: AnalysisException) -> bool:
     return condition == "PATH_NOT_FOUND"
 
 
-def read_shards(spark: SparkSession, paths: Sequence[str]) -> list[Shard]:
+def read_shards(spark: SparkSession, paths: Sequence[str | Sequence[str]]) -> list[Shard]:
     """Open each shard in order; an absent path is skipped, any other error is raised.
 
+    A shard may also be given as a list of its files, none of which may be missing.
     The ordinal is the position in ``paths``, so a skipped shard leaves a gap.
     Raises ``FileNotFoundError`` when no shard is present.
     """
     shards: list[Shard] = []
     for ordinal, path in enumerate(paths):
         try:
-            frame = spark.read.parquet(path)
+            frame = spark.read.parquet(*([path] if isinstance(path, str) else path))
         except AnalysisException as err:
-            if _is_missing_path(err):
+            if isinstance(path, str) and _is_missing_path(err):
                 continue
             raise
         shards.append(Shard(ordinal, path, frame))

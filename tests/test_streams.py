@@ -111,3 +111,9 @@ def test_daily_final_states_of_a_feed_in_several_files(spark, sf001, scratch):
     days = jobs.streaming_daily_final_states(spark, _as_folders(spark, sf001, scratch))
     expected = jobs.streaming_daily_final_states(spark, sf001)
     assert C.spark_rows(days, days.columns) == C.spark_rows(expected, days.columns)
+
+
+def test_shards_in_several_files_are_taken_in_order_whatever_their_times(spark, sf001, scratch):
+    data = _as_folders(spark, sf001, scratch)
+    streamed, batch = jobs.streaming_shard_ingest(spark, data), jobs.ingest_shards(spark, data)
+    assert C.spark_rows(streamed, batch.columns) == C.spark_rows(batch, batch.columns)
