@@ -21,7 +21,7 @@ from crowdlens.operators.dedup import keep_first
 from crowdlens.plans.updates import LAST_SCRAPED, update_merge, write_merged_table
 from crowdlens.schema import LOADED_COLUMNS, SOURCE_COLUMN_NAMES
 from crowdlens.sources.tables import read_raw_table
-from crowdlens.sources.fs import numbered
+from crowdlens.sources.fs import arrivals, numbered
 
 BATCH = "batch"
 
@@ -50,12 +50,15 @@ def start_update_upsert(
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Start the stream over the feed files in ``updates_dir``, appending to the changelog."""
-    schema = spark.read.option("pathGlobFilter", glob).parquet(updates_dir).schema
-    reader = spark.readStream.option("pathGlobFilter", glob)
+    """Start the stream over the feed in ``updates_dir``, appending to the changelog.
+
+    What matches ``glob`` there may be a Parquet file or a folder of them.
+    """
+    arriving = arrivals(updates_dir, glob)
+    reader = spark.readStream.schema(spark.read.parquet(arriving).schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    feed = reader.schema(schema).parquet(updates_dir)
+    feed = reader.parquet(arriving)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         newest_per_id(batch).write.mode("overwrite").parquet(f"{changelog_path}/{BATCH}={batch_id}")

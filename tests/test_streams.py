@@ -117,3 +117,9 @@ def test_shards_in_several_files_are_taken_in_order_whatever_their_times(spark,
     data = _as_folders(spark, sf001, scratch)
     streamed, batch = jobs.streaming_shard_ingest(spark, data), jobs.ingest_shards(spark, data)
     assert C.spark_rows(streamed, batch.columns) == C.spark_rows(batch, batch.columns)
+
+
+def test_upsert_of_a_feed_in_several_files_equals_merge(spark, sf001, scratch):
+    data = _as_folders(spark, sf001, scratch)
+    streamed, merged = jobs.streaming_update_upsert(spark, data), jobs.update_merge(spark, data)
+    assert C.spark_rows(streamed, merged.columns) == C.spark_rows(merged, merged.columns)
