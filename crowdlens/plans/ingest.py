@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from crowdlens.functions.numeric import nan_to_null
 from crowdlens.functions.reuse import per_context, schema_key
 from crowdlens.functions.timeparts import month_start, utc_date
-from crowdlens.operators.dedup import keep_first
+from crowdlens.operators.dedup import keep_first_wide
 from crowdlens.schema import (
     PARTITION_COLUMN,
     RAW_COLUMNS,
@@ -72,7 +72,7 @@ def _launched_date():
 def ingest_frame(tagged_rows: DataFrame) -> DataFrame:
     """The lake rows from tagged, unioned shard rows (order columns still attached)."""
     projected = select_wanted(tagged_rows, keep=ORDER_COLUMNS)
-    deduped = keep_first(clean_values(projected), ["id"], ORDER_COLUMNS)
+    deduped = keep_first_wide(clean_values(projected), "id", ORDER_COLUMNS)
     return with_launched_date(deduped).drop(*ORDER_COLUMNS)
 
 
@@ -85,23 +85,17 @@ class IngestResult:
 def ingest_shards(spark: SparkSession, shard_paths: Sequence[str], lake_path: str) -> IngestResult:
     """Ingest the shards into the lake folder at ``lake_path``, replacing it.
 
-    Row counts per shard, combined and after dedup are observed during the one
-    write, so auditing costs no extra pass over the data.
+    The audit counts the rows per shard, combined and after dedup: the first two from
+    the files' own row counts, the last during the write.
     """
     shards = read_shards(spark, shard_paths)
     unioned = union_by_name([select_wanted(tagged(s), keep=ORDER_COLUMNS) for s in shards], leading=SOURCE_COLUMN_NAMES)
-    before = Observation("ingest_union")
-    unioned = unioned.observe(
-        before,
-        F.count(F.lit(1)).alias("combined"),
-        *[F.count_if(F.col(SHARD_ORDINAL) == s.ordinal).alias(f"shard_{s.ordinal}") for s in shards],
-    )
     after = Observation("ingest_dedup")
     lake = ingest_frame(unioned).observe(after, F.count(F.lit(1)).alias("deduplicated"))
     write_table(lake, lake_path)
-    counts = before.get
-    audit = {f"shard_{s.ordinal}": int(counts[f"shard_{s.ordinal}"]) for s in shards}
-    audit["combined"] = int(counts["combined"])
+    counts = {r[SHARD_ORDINAL]: r["count"] for r in unioned.groupBy(SHARD_ORDINAL).count().collect()}
+    audit = {f"shard_{s.ordinal}": counts.get(s.ordinal, 0) for s in shards}
+    audit["combined"] = sum(counts.values())
     audit["deduplicated"] = int(after.get["deduplicated"])
     log.info("ingested %s into %s: %s", list(shard_paths), lake_path, audit)
     return IngestResult(spark.read.parquet(lake_path), audit)
