@@ -27,6 +27,7 @@ from crowdlens.schema import (
     SHARD_ORDINAL,
     SOURCE_COLUMN_NAMES,
 )
+from crowdlens.sources.fs import source_files
 from crowdlens.sources.shards import ORDER_COLUMNS, read_shards, tagged, union_by_name
 from crowdlens.sources.tables import read_raw_table, write_clustered_by_month, write_table
 
@@ -144,6 +145,7 @@ def load_raw_table(
     ``loaded`` when given) and logged.
     """
     loaded = loaded or Observation("load_raw")
-    write_clustered_by_month(conform_raw(spark.read.parquet(lake_path)), raw_path, loaded)
+    size = sum(length for _, length, _ in source_files(spark, [lake_path]))
+    write_clustered_by_month(conform_raw(spark.read.parquet(lake_path)), raw_path, loaded, size=size)
     log.info("loaded %s rows into %s", loaded.get["rows"], raw_path)
     return read_raw_table(spark, raw_path)

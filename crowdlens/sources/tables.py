@@ -17,6 +17,8 @@ from crowdlens.schema import CLUSTER_COLUMNS, PARTITION_COLUMN, RAW_SCHEMA
 
 # Upper bound on rows per written file, so one large month never becomes one huge file.
 MAX_RECORDS_PER_FILE = 5_000_000
+# Bytes of Parquet input that one task sorts in memory.
+SORTED_BYTES = 16_000_000
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -49,7 +51,8 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
 
 
 def write_clustered_by_month(
-    df: DataFrame, path: str, observation: Observation | None = None, then_by: Sequence[str] = (), mode: str = "overwrite"
+    df: DataFrame, path: str, observation: Observation | None = None, then_by: Sequence[str] = (), mode: str = "overwrite",
+    size: int = 0,
 ) -> None:
     """Write ``df`` partitioned by launch month and ordered by category, then country.
 
@@ -59,9 +62,13 @@ def write_clustered_by_month(
     ``observation``, when given, counts the written rows after the shuffle,
     where each row passes once (the range sampling pass reads the input again).
     ``then_by`` names further partition columns within the month.
+    ``size``, when given, is the input's size in bytes: a large input is dealt to as many tasks as
+    it takes for each to sort its rows without spilling.
     """
     keys = [PARTITION_COLUMN, *CLUSTER_COLUMNS]
-    laid_out = df.repartitionByRange(*[F.col(k).asc_nulls_first() for k in [*keys, "id"]]).sortWithinPartitions(*keys)
+    tasks = size // SORTED_BYTES
+    dealt = [tasks] if tasks > df.sparkSession.sparkContext.defaultParallelism else []
+    laid_out = df.repartitionByRange(*dealt, *[F.col(k).asc_nulls_first() for k in [*keys, "id"]]).sortWithinPartitions(*keys)
     if observation is not None:
         laid_out = laid_out.observe(observation, F.count(F.lit(1)).alias("rows"))
     write_table(laid_out, path, [PARTITION_COLUMN, *then_by], mode)

@@ -4,7 +4,9 @@ from pyspark.sql import functions as F
 
 from crowdlens.operators.dedup import keep_first, keep_first_wide
 from crowdlens.plans.ingest import ingest_frame
+from crowdlens.schema import PARTITION_COLUMN
 from crowdlens.sources.shards import ORDER_COLUMNS
+from crowdlens.sources.tables import SORTED_BYTES, write_clustered_by_month
 from tests import compare as C
 
 
@@ -28,3 +30,13 @@ def test_repeated_and_null_ids_keep_their_first_row(spark):
         rows = _rows(spark, key)
         expected = keep_first(rows, ["id"], ORDER_COLUMNS)
         assert C.spark_rows(keep_first_wide(rows, "id", ORDER_COLUMNS), rows.columns) == C.spark_rows(expected, rows.columns)
+
+
+def test_a_large_input_is_sorted_in_more_tasks(spark, scratch):
+    rows = spark.range(0, 1000, 1, 4).select(
+        "id", F.lit("games").alias("category"), F.lit("US").alias("country"), F.lit("2020-01-01").cast("date").alias(PARTITION_COLUMN)
+    )
+    write_clustered_by_month(rows, f"{scratch}/small", size=SORTED_BYTES)
+    write_clustered_by_month(rows, f"{scratch}/large", size=20 * SORTED_BYTES)
+    files = [len(spark.read.parquet(f"{scratch}/{name}").inputFiles()) for name in ("small", "large")]
+    assert files == [1, 20]
