@@ -67,7 +67,7 @@ def test_untouched_months_keep_their_files(spark, sf001, scratch):
 
 def test_a_shard_replaced_by_an_older_file_is_loaded(spark, sf001, scratch):
     for path in jobs.shard_paths(sf001):
-        shutil.copy(path, scratch)
+        shutil.copyfile(path, f"{scratch}/{os.path.basename(path)}")  # without a source's write protection
     rows = jobs.raw_rows(spark, scratch).count()
     fewer = spark.read.parquet(jobs.shard_paths(sf001)[0]).limit(100)
     fewer.coalesce(1).write.parquet(f"{scratch}/new")
