@@ -28,7 +28,7 @@ from crowdlens.schema import (
     SOURCE_COLUMN_NAMES,
 )
 from crowdlens.sources.fs import source_files
-from crowdlens.sources.shards import ORDER_COLUMNS, read_shards, tagged, union_by_name
+from crowdlens.sources.shards import ORDER_COLUMNS, read_shards, stored_bytes, tagged, union_by_name
 from crowdlens.sources.tables import read_raw_table, write_clustered_by_month, write_table
 
 log = logging.getLogger("crowdlens.ingest")
@@ -70,10 +70,10 @@ def _launched_date():
     return utc_date(F.col("launched_at").try_cast("bigint"))
 
 
-def ingest_frame(tagged_rows: DataFrame) -> DataFrame:
-    """The lake rows from tagged, unioned shard rows (order columns still attached)."""
+def ingest_frame(tagged_rows: DataFrame, size: int = 0) -> DataFrame:
+    """The lake rows from tagged, unioned shard rows (order columns still attached) of ``size`` bytes."""
     projected = select_wanted(tagged_rows, keep=ORDER_COLUMNS)
-    deduped = keep_first_wide(clean_values(projected), "id", ORDER_COLUMNS)
+    deduped = keep_first_wide(clean_values(projected), "id", ORDER_COLUMNS, size)
     return with_launched_date(deduped).drop(*ORDER_COLUMNS)
 
 
@@ -92,7 +92,7 @@ def ingest_shards(spark: SparkSession, shard_paths: Sequence[str], lake_path: st
     shards = read_shards(spark, shard_paths)
     unioned = union_by_name([select_wanted(tagged(s), keep=ORDER_COLUMNS) for s in shards], leading=SOURCE_COLUMN_NAMES)
     after = Observation("ingest_dedup")
-    lake = ingest_frame(unioned).observe(after, F.count(F.lit(1)).alias("deduplicated"))
+    lake = ingest_frame(unioned, stored_bytes(spark, shards)).observe(after, F.count(F.lit(1)).alias("deduplicated"))
     write_table(lake, lake_path)
     counts = {r[SHARD_ORDINAL]: r["count"] for r in unioned.groupBy(SHARD_ORDINAL).count().collect()}
     audit = {f"shard_{s.ordinal}": counts.get(s.ordinal, 0) for s in shards}

@@ -19,6 +19,7 @@ from pyspark.sql import types as T
 
 from crowdlens.functions.reuse import per_context, schema_key
 from crowdlens.schema import ROW_POSITION, SHARD_ORDINAL
+from crowdlens.sources.fs import source_files
 
 SOURCE_FILE = "source_file"
 # Ordering that defines "first": shard, then file, then row within the file.
@@ -58,6 +59,12 @@ def read_shards(spark: SparkSession, paths: Sequence[str | Sequence[str]]) -> li
     return shards
 
 
+def stored_bytes(spark: SparkSession, shards: Sequence[Shard]) -> int:
+    """Size of all files of the shards."""
+    paths = [p for s in shards for p in ([s.path] if isinstance(s.path, str) else s.path)]
+    return sum(length for _, length, _ in source_files(spark, paths))
+
+
 @per_context
 def _tags(ordinal: int) -> list:
     return [

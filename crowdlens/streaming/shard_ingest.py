@@ -21,7 +21,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from crowdlens.plans.ingest import ingest_frame
 from crowdlens.schema import RAW_COLUMNS, SOURCE_COLUMN_NAMES
-from crowdlens.sources.shards import read_shards, tagged, union_by_name
+from crowdlens.sources.shards import read_shards, stored_bytes, tagged, union_by_name
 from crowdlens.sources.fs import arrivals, matching_folders, numbered
 
 BATCH_COLUMN = "arrival_batch"
@@ -70,7 +70,8 @@ def arrived_shards(arrived: Sequence[tuple], folders: Collection[str] = (), firs
 def process_files(spark: SparkSession, paths: Sequence[str | Sequence[str]], batch_id: int, output_path: str) -> None:
     """Ingest one batch of arrived shards, each a path or a list of files, and write its new ids to the batch's folder."""
     shards = read_shards(spark, paths)
-    rows = _conform(ingest_frame(union_by_name([tagged(s) for s in shards], leading=SOURCE_COLUMN_NAMES)))
+    arrived = union_by_name([tagged(s) for s in shards], leading=SOURCE_COLUMN_NAMES)
+    rows = _conform(ingest_frame(arrived, stored_bytes(spark, shards)))
     earlier = kept_rows(spark, output_path, before_batch=batch_id)
     if earlier is not None:
         seen = earlier.select(F.col("id").alias("_seen_id"))

@@ -1,8 +1,10 @@
 """Loading shuffles whole rows only where it must."""
 
+import re
+
 from pyspark.sql import functions as F
 
-from crowdlens.operators.dedup import keep_first, keep_first_wide
+from crowdlens.operators.dedup import COUNTED_BYTES, keep_first, keep_first_wide
 from crowdlens.plans.ingest import ingest_frame
 from crowdlens.schema import PARTITION_COLUMN
 from crowdlens.sources.shards import ORDER_COLUMNS
@@ -32,6 +34,16 @@ def test_repeated_and_null_ids_keep_their_first_row(spark):
         assert C.spark_rows(keep_first_wide(rows, "id", ORDER_COLUMNS), rows.columns) == C.spark_rows(expected, rows.columns)
 
 
+def test_ids_of_a_large_input_are_counted_in_more_tasks(spark):
+    for key in ("if(n % 10 = 0, n div 100, n)", "if(n % 3 = 0, NULL, -n)"):
+        rows = _rows(spark, key)
+        lake = ingest_frame(rows, size=20 * COUNTED_BYTES)
+        plan = lake._jdf.queryExecution().executedPlan().toString()
+        assert re.search(r"hashpartitioning\(id#\d+L, 20\)", plan)
+        expected = keep_first(rows, ["id"], ORDER_COLUMNS)
+        assert C.spark_rows(lake, ["id", "state"]) == C.spark_rows(expected, ["id", "state"])
+
+
 def test_a_large_input_is_sorted_in_more_tasks(spark, scratch):
     rows = spark.range(0, 1000, 1, 4).select(
         "id", F.lit("games").alias("category"), F.lit("US").alias("country"), F.lit("2020-01-01").cast("date").alias(PARTITION_COLUMN)
